@@ -11,6 +11,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DIGITS = r"^[0-9]+$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -18,7 +19,7 @@ DAY_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 SLASH_ISO_DATE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(values: pd.Series) -> pd.Series:
     """Compose decomposed accents (Unicode NFC) so equal names compare equal."""
     return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
@@ -77,7 +78,7 @@ def date_in_name(c: Column) -> Column:
     return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def strip_accents(values: pd.Series) -> pd.Series:
     """Remove combining marks after canonical decomposition (``é`` -> ``e``)."""
 
