@@ -27,9 +27,11 @@ PROFILE_ATTRS = PROFILE_TEXT + ["registered_on"]
 
 def normalize(feed: DataFrame) -> DataFrame:
     """Clean and type every feed row, repeats kept."""
+    from martforge.workspace import spread_for_cpu
+
     file_date = date_in_name(F.col("feed_file"))
     birth = parse_day(F.col("child_birth_date"))
-    return feed.select(
+    return spread_for_cpu(feed).select(
         clean_id(F.col("consumer_id")).alias("consumer_id"),
         clean_name(F.col("consumer_name")).alias("consumer_name"),
         clean_upper(F.col("segment")).alias("segment"),

@@ -68,6 +68,7 @@ class AuditLog:
         self.root = root.rstrip("/")
         self.events_dir = f"{self.root}/events"
         self.stats_dir = f"{self.root}/statistics"
+        self._last_event_id: int | None = None
 
     def _read(self, folder: str, schema: T.StructType) -> DataFrame:
         if not hadoop_fs.has_data_files(self.spark, folder):
@@ -85,10 +86,17 @@ class AuditLog:
         events.select([F.col(f.name).cast(f.dataType) for f in EVENT_SCHEMA]).write.parquet(
             f"{self.events_dir}/batch-{uuid.uuid4().hex}"
         )
+        self._last_event_id = None
 
     def append_events(self, rows: list[dict]) -> DataFrame:
-        """Append events in one batch; event ids continue after the greatest stored one."""
-        last = self.events().select(F.max("event_id")).first()[0] or 0
+        """Append events in one batch; event ids continue after the greatest stored one.
+
+        The greatest id is read once per writer and then carried forward, so a job that
+        appends many small batches does not rescan the history each time.
+        """
+        if self._last_event_id is None:
+            self._last_event_id = int(self.events().select(F.max("event_id")).first()[0] or 0)
+        last = self._last_event_id
         now = utc_now()
         records = [
             (
@@ -105,6 +113,7 @@ class AuditLog:
         ]
         batch = self.spark.createDataFrame(records, EVENT_SCHEMA)
         batch.write.parquet(f"{self.events_dir}/batch-{uuid.uuid4().hex}")
+        self._last_event_id = last + len(records)
         return batch
 
     def append_statistics(self, rows: list[dict]) -> None:

@@ -66,7 +66,9 @@ def parse_lines(lines: DataFrame, columns: list[str] = ONLINE_COLUMNS, keep_raw:
     With ``keep_raw`` the result also carries ``n_fields`` (raw field count), ``n_header``
     (header field count) and the ``line`` text, which validation and quarantine need.
     """
-    text = lines.select("file_name", "line_no", strip_cr(F.col("line")).alias("text"))
+    from martforge.workspace import spread_for_cpu
+
+    text = spread_for_cpu(lines).select("file_name", "line_no", strip_cr(F.col("line")).alias("text"))
     headers = text.where(F.col("line_no") == 1).select(
         "file_name", _unquote_all(split_fields(F.col("text"))).alias("header_fields")
     )
