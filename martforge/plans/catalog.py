@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martforge.plans import audit_reports, feeds, mart_jobs, models, sales, stores
+from martforge.plans import audit_reports, feeds, incremental, mart_jobs, models, sales, stores
 
-MODULES = [audit_reports, feeds, mart_jobs, models, sales, stores]
+MODULES = [audit_reports, feeds, incremental, mart_jobs, models, sales, stores]
 
 
 def report(name: str) -> Callable[[SparkSession, str], DataFrame]:
