@@ -80,12 +80,7 @@ def modal_values(rows: DataFrame, keys: list[str], attrs: dict) -> DataFrame:
 
 def file_choices(normalized: DataFrame) -> DataFrame:
     """One row per (consumer_id, file_date): the chosen attributes of that file and its
-    number of distinct children.
-
-    Attributes are unpivoted so one aggregation counts every (attribute, value); partial
-    aggregation runs before each shuffle, so a consumer with a huge number of rows never
-    reaches one task as raw rows.
-    """
+    number of distinct children (see ``modal_values`` for the choice rule)."""
     rows = normalized.where(F.col("consumer_id").isNotNull())
     attrs = {a: F.col(a) for a in PROFILE_TEXT}
     attrs["registered_on"] = F.col("registered_on").cast("string")
