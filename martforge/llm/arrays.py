@@ -51,6 +51,19 @@ def run_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(sums))[starts])
 
 
+def runs_of(values: np.ndarray) -> np.ndarray:
+    """Bounds of the runs of equal neighbours: n + 1 positions for n runs."""
+    if not len(values):
+        return np.zeros(1, dtype=np.int64)
+    return np.concatenate(([0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]))
+
+
+def slices(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Several slices of an array, one after another."""
+    ends = np.cumsum(sizes, dtype=np.int64)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
+
+
 def byte_sums(data: np.ndarray) -> np.ndarray:
     return run_sums(_BYTE_CODES[data])
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from martforge.llm.arrays import TextBatch, Words
+from martforge.llm.arrays import TextBatch, Words, runs_of
 from martforge.llm.covers import WORD_COVER
 from martforge.llm.sharing import (
     NO_ID,
@@ -27,7 +27,6 @@ from martforge.llm.sharing import (
     joined,
     ordered_portions,
     received_values,
-    runs_of,
     send_values,
     shared_values,
 )

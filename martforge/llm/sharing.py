@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martforge.llm.arrays import runs_of
 from martforge.llm.batches import group_count, portions, text_bytes
 
 BLOCK_BYTES = 4 << 20
@@ -50,13 +51,6 @@ def joined(column: pa.ChunkedArray, dtype: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=dtype)
 
 
-def runs_of(values: np.ndarray) -> np.ndarray:
-    """Bounds of the runs of equal neighbours: n + 1 positions for n runs."""
-    if not len(values):
-        return np.zeros(1, dtype=np.int64)
-    return np.concatenate(([0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]))
-
-
 def address(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     """Bucket number in the high half, 32 further bits of the hash in the low half."""
     return ((hashes >> np.uint64(32)) % np.uint64(n_buckets) << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))

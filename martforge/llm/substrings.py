@@ -16,7 +16,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from martforge.llm.arrays import TextBatch, byte_sums, mix, run_hash
+from martforge.llm.arrays import TextBatch, byte_sums, mix, run_hash, runs_of, slices
 from martforge.llm.sharing import (
     NO_ID,
     VALUES,
@@ -28,7 +28,6 @@ from martforge.llm.sharing import (
     joined,
     ordered_portions,
     received_values,
-    runs_of,
     send_values,
     shared_values,
 )
@@ -69,12 +68,6 @@ def _stretches(batch: TextBatch, sums: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return first[whole], end[whole], anchors[place[first[whole]]]
 
 
-def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The bytes of several slices, one after another."""
-    ends = np.cumsum(sizes)
-    return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
-
-
 def _runs(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     runs = np.empty(len(doc_ids), dtype=_RUN)
     runs["doc_id"], runs["start"], runs["end"] = doc_ids, starts, ends
@@ -117,7 +110,7 @@ def remove_repeated_substrings(documents: DataFrame, texts: bool = False) -> Dat
             rows["start"], rows["count"] = first - batch.starts[text], end - first
             stretches.append(rows)
             contents.append(run_hash(sums, first, end + LENGTH - 1))
-            data.append(_gather(batch.data, first, end - first + LENGTH - 1))
+            data.append(slices(batch.data, first, end - first + LENGTH - 1))
         if not stretches or not sum(map(len, stretches)):
             return pa.table({name: pa.array([], kind) for name, kind in _arrow(_STRETCHES)})
         rows, content, data = map(np.concatenate, (stretches, contents, data))
@@ -136,7 +129,7 @@ def remove_repeated_substrings(documents: DataFrame, texts: bool = False) -> Dat
             columns["bucket"].append(int(bucket[cut[0]]))
             columns["block"].append(key[0].as_py())
             columns["stretches"].append(compress(rows[sent].tobytes()))
-            columns["data"].append(compress(_gather(data, at[sent], sizes[sent]).tobytes()))
+            columns["data"].append(compress(slices(data, at[sent], sizes[sent]).tobytes()))
             columns["repeats"].append(_runs(again["doc_id"], again["start"], again["start"] + again["count"]).tobytes())
         return pa.table({name: pa.array(columns[name], kind) for name, kind in _arrow(_STRETCHES)})
 
@@ -164,7 +157,7 @@ def remove_repeated_substrings(documents: DataFrame, texts: bool = False) -> Dat
         rest = rest[surroundings[group] > 1]
         if len(rest):
             counts, lengths = rows["count"][rest], sizes[rest]
-            text = _gather(data, at[rest], lengths)
+            text = slices(data, at[rest], lengths)
             begins = np.cumsum(lengths) - lengths
             stretch = np.repeat(np.arange(len(rest)), counts)
             inner = np.arange(len(stretch)) - np.repeat(np.cumsum(counts) - counts, counts)
