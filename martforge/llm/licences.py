@@ -99,15 +99,19 @@ def _paragraphs(documents: DataFrame) -> DataFrame:
 class LicenceModel:
     """Weights of each family's features over the unknown class, and the threshold of a match."""
 
-    def __init__(self, weights: dict[str, dict[str, float]], offsets: dict[str, float], least: float):
+    def __init__(
+        self, weights: dict[str, dict[str, float]], offsets: dict[str, float], least: float, found_in: dict[str, float]
+    ):
         self.weights = weights
         self.offsets = offsets
         self.least = least
+        self.found_in = found_in  # share of other paragraphs that hold a word, at least as a part
 
     def cues(self) -> list[str]:
         """Words of which a paragraph needs at least one to reach the threshold in any family.
 
-        All features without such a word together, found at once, still leave it below.
+        All features without such a word together, found at once, still leave it below. Words
+        that are rare in other text come first, so that few paragraphs need to be scored.
         """
         cues: set[str] = set()
         for family, weights in self.weights.items():
@@ -119,16 +123,18 @@ class LicenceModel:
                 gain: dict[str, float] = {}
                 for feature, weight in open_.items():
                     for word in feature.split():
-                        gain[word] = gain.get(word, 0.0) + weight * min(len(word), 8)
+                        gain[word] = gain.get(word, 0.0) + weight / (0.001 + self.found_in.get(word, 0.0))
                 cues.add(max(sorted(gain), key=gain.get))
         return sorted(cues)
 
 
-def train_licence_model(documents: DataFrame, sample_documents: int = 300, false_share: float = 0.001) -> LicenceModel:
+def train_licence_model(
+    documents: DataFrame, sample_documents: int = 300, false_share: float = 0.001, least_probability: float = 0.9
+) -> LicenceModel:
     """Train on the notices, and on other text from at most `sample_documents` documents.
 
     Half of the sampled paragraphs are held out. The threshold lies above the scores of all but
-    `false_share` of them, and never below even odds. Sampled paragraphs that mention a
+    `false_share` of them, and never below `least_probability`. Sampled paragraphs that mention a
     licence have no known label and are left out.
     """
     spark = documents.sparkSession
@@ -159,11 +165,16 @@ def train_licence_model(documents: DataFrame, sample_documents: int = 300, false
         margin = matrix[number] - matrix[0]
         weights[family] = {word: float(value) for word, value in zip(counter.vocabulary, margin) if value}
         offsets[family] = float(intercept[number] - intercept[0])
-    model = LicenceModel(weights, offsets, -math.inf)
+    words = sorted({word for own in weights.values() for feature in own for word in feature.split()})
+    parts = F.filter(F.array(*map(F.lit, words)), lambda word: F.lower("content").contains(word))
+    n_sampled = sample.count() or 1
+    found_in = {row[0]: row[1] / n_sampled for row in sample.select(F.explode(parts)).groupBy("col").count().collect()}
+    model = LicenceModel(weights, offsets, -math.inf, found_in)
     held = sample.where("held").select("content", F.lit(0).alias("doc_id"), F.monotonically_increasing_id().alias("paragraph"))
     highest = _scored(held, model).agg(F.percentile("score", 1 - false_share)).first()[0]
     sample.unpersist()
-    return LicenceModel(weights, offsets, max(0.0, highest or 0.0))
+    least = math.log(least_probability / (1 - least_probability))
+    return LicenceModel(weights, offsets, max(least, highest or least), found_in)
 
 
 def _scored(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:

@@ -11,20 +11,22 @@ from __future__ import annotations
 
 import heapq
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm.arrays import TextBatch, run_hash, run_sums, runs_of
+from martforge.llm.arrays import TextBatch, run_hash, run_sums, runs_of, slices
 from martforge.llm.batches import portions
 from martforge.tables import read_table
 
 SPACE = "▁"
-MOST_WORDS = 500_000
+MOST_WORDS = 1_000_000
 _ENCODED = "doc_id bigint, ids array<int>, scores array<double>, n_pieces array<int>"
 
 
@@ -53,17 +55,29 @@ class PieceModel:
         hashes = run_hash(run_sums(letters + np.uint64(1)), ends - list(map(len, names)), ends)
         order = np.argsort(hashes)
         self.hashes = hashes[order]
+        # Most runs of letters are no piece; their leading hash bits tell it for all but a few.
+        self.possible = np.zeros(1 << 22, dtype=bool)
+        self.possible[hashes >> np.uint64(42)] = True
         self.ids = np.array([self.pieces[name][0] for name in names])[order]
         self.scores = np.array([self.pieces[name][1] for name in names])[order]
-        self.text = {i: name.replace(SPACE, " ").encode() for name, (i, _) in self.pieces.items()}
-        self.text |= {int(i): bytes([value]) for value, i in enumerate(self.bytes)}
+        text = {i: name.replace(SPACE, " ").encode() for name, (i, _) in self.pieces.items()}
+        text |= {int(i): bytes([value]) for value, i in enumerate(self.bytes)}
+        self.text_sizes = np.array([len(text.get(i, b"")) for i in ids])
+        self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
+        self.text = np.frombuffer(b"".join(text.get(i, b"") for i in ids), np.uint8)
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of the ids without the leading space; control pieces have no text."""
-        return b"".join([self.text.get(i, b"") for i in ids]).decode("utf-8", "replace")[1:]
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """Texts of the runs of ids between the bounds, without the leading space.
 
+        Control pieces have no text.
+        """
+        sizes = self.text_sizes[ids]
+        data = slices(self.text, self.text_starts[ids], sizes).tobytes()
+        cuts = np.concatenate(([0], np.cumsum(sizes)))[bounds]
+        return [data[start:end].decode("utf-8", "replace")[1:] for start, end in zip(cuts, cuts[1:])]
 
-@lru_cache(maxsize=2)
+
+@lru_cache(maxsize=1)
 def load_model(path: str) -> PieceModel:
     return PieceModel(path)
 
@@ -75,7 +89,9 @@ class Segmenter:
         self.model = model
         self.place: dict[int, int] = {}
         self.words: list[str] = []
-        self.ids: list[np.ndarray] = []
+        self.ids = np.empty(0, dtype=np.int32)  # of all words, one after another
+        self.sizes = np.empty(0, dtype=np.int64)
+        self.starts = np.empty(0, dtype=np.int64)
         self.scores = np.empty(0)
         self.losses = np.empty(0)
 
@@ -92,6 +108,9 @@ class Segmenter:
         for length in range(1, model.longest + 1):
             fits = at[at + length <= last]
             hashes = run_hash(sums, fits, fits + length)
+            if length > 1:
+                likely = model.possible[hashes >> np.uint64(42)]
+                fits, hashes = fits[likely], hashes[likely]
             found = np.minimum(np.searchsorted(model.hashes, hashes), len(model.hashes) - 1)
             known = model.hashes[found] == hashes
             if length == 1:  # one letter is always possible, if need be in bytes
@@ -143,30 +162,39 @@ class Segmenter:
         np.maximum.at(second, word[~chosen], (forward[begins] + scores + backward[ends])[~chosen])
         path = np.flatnonzero(chosen)
         path = path[np.argsort(begins[path])]
-        cuts = np.searchsorted(word[path], np.arange(len(words) + 1))
-        for text, start, end in zip(words, cuts, cuts[1:]):
-            own = ids[path[start:end]]
-            if (own < 0).any():
-                own = self._spell(text, own, begins[path[start:end]] - begins[path[start]])
-            self.ids.append(own.astype(np.int32))
+        chosen_ids, owner = ids[path], word[path]
+        unknown = np.flatnonzero(chosen_ids < 0)
+        if len(unknown):
+            letters = [words[w][at] for w, at in zip(owner[unknown], (begins[path] - first[owner])[unknown])]
+            spelled = [letter.encode("utf-8", "surrogatepass") for letter in letters]
+            times = np.ones(len(path), dtype=np.int64)
+            times[unknown] = list(map(len, spelled))
+            chosen_ids, owner = np.repeat(chosen_ids, times), np.repeat(owner, times)
+            chosen_ids[chosen_ids < 0] = self.model.bytes[np.frombuffer(b"".join(spelled), np.uint8)]
+        sizes = np.bincount(owner, minlength=len(words))
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.append(self.sizes, sizes)
+        self.ids = np.append(self.ids, chosen_ids.astype(np.int32))
         self.words += words
         self.scores = np.append(self.scores, forward[last])
         self.losses = np.append(self.losses, np.maximum(forward[last] - second, 0))
 
-    def _spell(self, word: str, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-        spelled = [
-            self.model.bytes[list(word[place].encode("utf-8", "surrogatepass"))] if i < 0 else [i] for i, place in zip(ids, at)
-        ]
-        return np.concatenate(spelled)
+    def find(self, hashes: np.ndarray, word_at: Callable[[int], str]) -> np.ndarray:
+        """Places of the words in the tables; those not met before are segmented first."""
+        keys = hashes.tolist()
+        places = np.fromiter(map(self.place.get, keys, repeat(-1)), np.int64, len(keys))
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            places[new] = np.arange(len(self.words), len(self.words) + len(new))
+            self.place.update(zip(hashes[new].tolist(), places[new].tolist()))
+            self.learn([word_at(i) for i in new.tolist()])
+        return places
+
 
-    def find(self, hashes: np.ndarray, words: Iterable[str]) -> np.ndarray:
-        """Places of the words in the tables; new ones are segmented first."""
-        place = self.place
-        new = [(h, word) for h, word in zip(hashes.tolist(), words) if h not in place]
-        if new:
-            place.update(zip((h for h, _ in new), range(len(self.words), len(self.words) + len(new))))
-            self.learn([word for _, word in new])
-        return np.fromiter((place[h] for h in hashes.tolist()), np.int64, len(hashes))
+@lru_cache(maxsize=1)
+def known_words(path: str) -> list[Segmenter]:
+    """The words that this worker has met, kept from one task to the next."""
+    return [Segmenter(load_model(path))]
 
 
 def best_segmentations(model: PieceModel, words: tuple[str, ...], n_best: int) -> list[tuple[float, list[int]]]:
@@ -215,11 +243,12 @@ def encode_documents(documents: DataFrame, model_path: str, n_best: int = 3) ->
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(model_path)
-        known = Segmenter(model)
+        kept = known_words(model_path)
         alternatives = lru_cache(maxsize=50_000)(lambda words: best_segmentations(model, words, n_best))
         for part in portions(batches):
-            if len(known.words) > MOST_WORDS:
-                known = Segmenter(model)
+            if len(kept[0].words) > MOST_WORDS:
+                kept[0] = Segmenter(model)
+            known = kept[0]
             texts = part["text"].to_pylist()
             batch = TextBatch([" " + text.replace("▁", " ") if text else "" for text in texts])
             data = batch.data
@@ -232,15 +261,16 @@ def encode_documents(documents: DataFrame, model_path: str, n_best: int = 3) ->
             starts, ends = starts[inside[starts]], ends[inside[starts]]
             hashes, first, word = np.unique(run_hash(batch.byte_sums(), starts, ends), return_index=True, return_inverse=True)
             raw = data.tobytes()
-            places = known.find(
-                hashes,
-                (raw[a:b].decode("utf-8", "surrogatepass").replace(" ", SPACE) for a, b in zip(starts[first], ends[first])),
-            )[word]
+            spans = list(zip(starts[first].tolist(), ends[first].tolist()))
+
+            def word_at(i: int) -> str:
+                start, end = spans[i]
+                return raw[start:end].decode("utf-8", "surrogatepass").replace(" ", SPACE)
+
+            places = known.find(hashes, word_at)[word]
             bounds = np.searchsorted(starts, np.append(batch.starts, len(data)))
-            lengths = np.fromiter((len(known.ids[p]) for p in places[np.sort(first)]), np.int64, len(first))
-            size_of = dict(zip(places[np.sort(first)].tolist(), lengths.tolist()))
-            sizes = np.fromiter((size_of[p] for p in places.tolist()), np.int64, len(places)) if len(places) else np.empty(0, np.int64)
-            ids = np.concatenate([known.ids[p] for p in places.tolist()]) if len(places) else np.empty(0, np.int32)
+            sizes = known.sizes[places]
+            ids = slices(known.ids, known.starts[places], sizes)
             tokens = np.concatenate(([0], np.cumsum(sizes)))[bounds]
             scores, counts = [], []
             for start, end in zip(bounds, bounds[1:]):
@@ -270,7 +300,8 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(model_path)
         for batch in batches:
-            texts = [model.decode(ids or ()) for ids in batch["ids"].to_pylist()]
+            ids = pc.fill_null(batch["ids"], pa.scalar([], batch["ids"].type))
+            texts = model.decode(ids.flatten().to_numpy(), np.concatenate(([0], np.cumsum(pc.list_value_length(ids)))))
             place = batch.schema.get_field_index("ids")
             yield batch.set_column(place, "text", pa.array(texts, pa.string()))
 
