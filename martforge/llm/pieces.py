@@ -26,7 +26,8 @@ from martforge.llm.batches import portions
 from martforge.tables import read_table
 
 SPACE = "▁"
-MOST_WORDS = 1_000_000
+MOST_WORDS = 500_000
+DECODED_ROWS = 256
 _ENCODED = "doc_id bigint, ids array<int>, scores array<double>, n_pieces array<int>"
 
 
@@ -300,10 +301,12 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(model_path)
         for batch in batches:
-            ids = pc.fill_null(batch["ids"], pa.scalar([], batch["ids"].type))
-            texts = model.decode(ids.flatten().to_numpy(), np.concatenate(([0], np.cumsum(pc.list_value_length(ids)))))
             place = batch.schema.get_field_index("ids")
-            yield batch.set_column(place, "text", pa.array(texts, pa.string()))
+            for start in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(start, DECODED_ROWS)
+                ids = pc.fill_null(part["ids"], pa.scalar([], part["ids"].type))
+                bounds = np.concatenate(([0], np.cumsum(pc.list_value_length(ids))))
+                yield part.set_column(place, "text", pa.array(model.decode(ids.flatten().to_numpy(), bounds), pa.string()))
 
     columns = [f"`{field.name}` {field.dataType.simpleString()}" for field in encoded.schema if field.name != "ids"]
     place = encoded.columns.index("ids")
