@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PORTION_BYTES = 2 << 20
+PORTION_BYTES = 1 << 20
 
 
 def portions(batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
