@@ -6,8 +6,7 @@ vectorised pass serves all its texts and no word crosses two of them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import lru_cache
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -25,18 +24,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
-def _power_table(base: int, size: int) -> np.ndarray:
-    table = np.full(size, np.uint64(base), dtype=np.uint64)
-    table[0] = 1
-    return np.multiply.accumulate(table)
+_tables: dict[int, np.ndarray] = {}
 
 
 def _powers(base: np.uint64, size: int) -> np.ndarray:
-    rounded = _CHUNK
-    while rounded < size:
-        rounded *= 2
-    return _power_table(int(base), rounded)[:size]
+    """The first powers of the base; one table of each base is kept, as long as ever needed."""
+    table = _tables.get(int(base))
+    if table is None or len(table) < size:
+        table = np.full(-(-size // _CHUNK) * _CHUNK, base, dtype=np.uint64)
+        table[0] = 1
+        _tables[int(base)] = np.multiply.accumulate(table, out=table)
+    return table[:size]
 
 
 def run_sums(values: np.ndarray) -> np.ndarray:
@@ -58,10 +56,36 @@ def runs_of(values: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]))
 
 
+def portions_of(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of slices that together have about a million values."""
+    ends = np.cumsum(sizes, dtype=np.int64)
+    start = 0
+    while start < len(sizes):
+        end = max(start + 1, int(np.searchsorted(ends, ends[start] - sizes[start] + _CHUNK, "right")))
+        yield start, end
+        start = end
+
+
 def slices(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Several slices of an array, one after another."""
-    ends = np.cumsum(sizes, dtype=np.int64)
-    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
+    result = np.empty(int(sizes.sum()), dtype=values.dtype)
+    done = 0
+    for start, end in portions_of(sizes):
+        own = sizes[start:end].astype(np.int64)
+        ends = np.cumsum(own)
+        result[done : done + ends[-1]] = values[np.arange(ends[-1]) + np.repeat(starts[start:end] - ends + own, own)]
+        done += ends[-1]
+    return result
+
+
+def slice_hashes(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hashes of byte strings that lie one after another in `data`."""
+    hashes = np.empty(len(sizes), dtype=np.uint64)
+    at = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    for start, end in portions_of(sizes):
+        own = at[start : end + 1] - at[start]
+        hashes[start:end] = run_hash(byte_sums(data[at[start] : at[end]]), own[:-1], own[1:])
+    return hashes
 
 
 def byte_sums(data: np.ndarray) -> np.ndarray:

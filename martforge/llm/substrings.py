@@ -16,7 +16,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from martforge.llm.arrays import TextBatch, byte_sums, mix, run_hash, runs_of, slices
+from martforge.llm.arrays import TextBatch, mix, run_hash, runs_of, slice_hashes, slices
 from martforge.llm.sharing import (
     NO_ID,
     VALUES,
@@ -142,10 +142,10 @@ def remove_repeated_substrings(documents: DataFrame, texts: bool = False) -> Dat
         data = np.frombuffer(b"".join(map(expand, bucket["data"].to_pylist())), np.uint8)
         sizes = rows["count"] + LENGTH - 1
         at = np.cumsum(sizes) - sizes
+        content = mix(slice_hashes(data, sizes) + rows["anchor"])
         order = np.lexsort((rows["start"], rows["doc_id"]))
-        rows, owner, at, sizes = rows[order], owner[order], at[order], sizes[order]
+        rows, owner, at, sizes, content = rows[order], owner[order], at[order], sizes[order], content[order]
         # Equal stretches of different blocks: all but the first repeat it as a whole.
-        content = mix(run_hash(byte_sums(data), at, at + sizes) + rows["anchor"])
         is_first = np.zeros(len(rows), dtype=bool)
         is_first[np.unique(content, return_index=True)[1]] = True
         again = np.flatnonzero(~is_first)
