@@ -20,6 +20,7 @@ from martforge.functions.text import (
     date_in_name,
     parse_day,
 )
+from martforge.operators.components import connected_components
 
 PROFILE_TEXT = ["consumer_name", "segment", "email", "city"]
 PROFILE_ATTRS = PROFILE_TEXT + ["registered_on"]
@@ -27,11 +28,9 @@ PROFILE_ATTRS = PROFILE_TEXT + ["registered_on"]
 
 def normalize(feed: DataFrame) -> DataFrame:
     """Clean and type every feed row, repeats kept."""
-    from martforge.workspace import spread_for_cpu
-
     file_date = date_in_name(F.col("feed_file"))
     birth = parse_day(F.col("child_birth_date"))
-    return spread_for_cpu(feed).select(
+    return feed.select(
         clean_id(F.col("consumer_id")).alias("consumer_id"),
         clean_name(F.col("consumer_name")).alias("consumer_name"),
         clean_upper(F.col("segment")).alias("segment"),
@@ -233,41 +232,20 @@ def validate_registrations(feed: DataFrame) -> DataFrame:
     return registration_problems(typed)
 
 
-def household_links(normalized: DataFrame, consumers: DataFrame, max_rounds: int = 50) -> DataFrame:
+def household_links(normalized: DataFrame, consumers: DataFrame) -> DataFrame:
     """Group consumers linked, directly or through others, by a shared cleaned e-mail.
 
-    Connected components by iterated min-label propagation over the consumer-email
-    bipartite graph: each round takes, per e-mail, the smallest label of its consumers,
-    then per consumer the smallest label of its e-mails. Both steps are aggregations with
-    map-side combine, so a very popular e-mail never sends its rows to one task unreduced.
-    The lineage is cut every few rounds in the shared checkpoint folder. Rounds stop when
-    no label changes; households are small, so few rounds are needed.
+    Each consumer is linked to the smallest id that uses the same e-mail, which gives fewer
+    links than rows however popular an e-mail is. Households are the connected components.
     """
-    from martforge.workspace import cut_lineage
-
-    edges = (
+    uses = (
         normalized.where(F.col("consumer_id").isNotNull() & F.col("email").isNotNull())
         .select("consumer_id", "email")
         .distinct()
     )
-    edges = cut_lineage(edges)
-    labels = edges.select("consumer_id").distinct().select("consumer_id", F.col("consumer_id").alias("label"))
-    for i in range(max_rounds):
-        email_label = edges.join(labels, "consumer_id").groupBy("email").agg(F.min("label").alias("label"))
-        new_labels = (
-            edges.join(email_label, "email").groupBy("consumer_id").agg(F.min("label").alias("label"))
-        )
-        new_labels = cut_lineage(new_labels)
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "consumer_id")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
+    first_user = uses.groupBy("email").agg(F.min("consumer_id").alias("first_user"))
+    links = uses.join(first_user, "email").select("consumer_id", "first_user")
+    labels = connected_components(links).toDF("consumer_id", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("household_size"))
     grouped = labels.join(sizes, "label")
     return (

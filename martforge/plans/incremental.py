@@ -34,7 +34,8 @@ def read_watermark_us(spark: SparkSession, log: str, default: dt.datetime) -> in
 
 
 def extract_changes(store_txn: DataFrame, watermark_us: int) -> DataFrame:
-    return store_txn.where(F.unix_micros("updated_at") > F.lit(watermark_us))
+    """Rows changed after the watermark; the comparison reaches the scan, which skips old row groups."""
+    return store_txn.where(F.col("updated_at") > F.timestamp_micros(F.lit(watermark_us)))
 
 
 def run_extract(spark: SparkSession, store_txn: DataFrame, staged: str, log: str,

@@ -27,11 +27,17 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 
 
 def read_pipe_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Pipe-delimited CSV with a header; every column is read as text."""
-    return (
+    """Pipe-delimited CSV with a header; every column is read as text.
+
+    `feed_file` names the file of each row, unless the export has such a column itself.
+    """
+    rows = (
         spark.read.option("sep", "|")
         .option("header", "true")
         .option("inferSchema", "false")
         .option("multiLine", str(multi_line).lower())
         .csv(path)
     )
+    if "feed_file" in rows.columns:
+        return rows
+    return rows.withColumn("feed_file", F.input_file_name())

@@ -21,14 +21,14 @@ from martforge.functions.text import date_in_name
 
 ONLINE_COLUMNS = ["txn_id", "consumer_id", "txn_date", "amount", "currency", "order_ref", "promo_code"]
 
-# One field: either wholly quoted (doubled quotes inside) up to a bar or the end, or plain text.
+# One field: any mix of plain characters and quoted runs; a run that never closes ends with the line.
 # Possessive quantifiers keep matching linear on long quoted values.
-FIELD_PATTERN = r'(?<=^|\|)(?:"(?:[^"]|"")*+"(?=\||$)|[^|]*)'
+FIELD_PATTERN = r'(?<=^|\|)(?:[^"|]++|"[^"]*+(?:"|\z))*+'
 QUOTED_FIELD = r'^"(?:[^"]|"")*+"$'
 
 
 def strip_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column) -> Column:
@@ -66,9 +66,7 @@ def parse_lines(lines: DataFrame, columns: list[str] = ONLINE_COLUMNS, keep_raw:
     With ``keep_raw`` the result also carries ``n_fields`` (raw field count), ``n_header``
     (header field count) and the ``line`` text, which validation and quarantine need.
     """
-    from martforge.workspace import spread_for_cpu
-
-    text = spread_for_cpu(lines).select("file_name", "line_no", strip_cr(F.col("line")).alias("text"))
+    text = lines.select("file_name", "line_no", strip_cr(F.col("line")).alias("text"))
     headers = text.where(F.col("line_no") == 1).select(
         "file_name", _unquote_all(split_fields(F.col("text"))).alias("header_fields")
     )

@@ -14,3 +14,11 @@ def test_rerun_extracts_nothing_new_and_stages_every_row_once(spark, root):
     assert run_extract(spark, store, f"{work}/sb", f"{work}/wm").count() == 0
     staged = spark.read.parquet(f"{work}/sb")
     assert staged.count() == n and staged.select("app_transaction_id").distinct().count() == n
+
+
+def test_the_watermark_reaches_the_scan(spark, root):
+    from martforge.plans.incremental import extract_changes
+    from martforge.tables import read_table
+
+    plan = extract_changes(read_table(spark, root, "store_txn"), 1_719_705_600_000_000)._jdf.queryExecution().toString()
+    assert "GreaterThan(updated_at" in plan.split("PushedFilters:")[1]

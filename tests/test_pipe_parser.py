@@ -12,6 +12,10 @@ LINES = [
     ("a.psv", 6, ""),
     ("a.psv", 7, "#### junk"),
     ("a.psv", 8, "TRAILER|4"),
+    ("a.psv", 9, '5|9|2024-01-05|1|EUR|WEB "a|b"'),
+    ("a.psv", 10, '6|9|2024-01-06|1|EUR| "a|b"|extra'),
+    ("a.psv", 11, '7|9|2024-01-07|1|EUR|"never closed|x'),
+    ("a.psv", 12, "8|9|2024-01-08|1|EUR|x\r\r"),
     ("b.psv", 1, HEADER + "|promo_code"),
     ("b.psv", 2, '5|9|2024-02-01|2.50|EUR|""|P1'),
     ("b.psv", 3, "6|9|2024-02-02|2.50|EUR|r|"),
@@ -39,7 +43,7 @@ def split_reference(line):
 
 
 def expected_rows():
-    headers = {f: split_reference(l.rstrip("\r")) for f, n, l in LINES if n == 1}
+    headers = {f: split_reference(l.removesuffix("\r")) for f, n, l in LINES if n == 1}
     cols = ["txn_id", "consumer_id", "txn_date", "amount", "currency", "order_ref", "promo_code"]
     rows = []
     for f, n, l in LINES:
@@ -75,6 +79,6 @@ def test_quoted_bar_and_doubled_quotes(spark):
 def test_scan_counts_and_trailer(spark):
     lines = spark.createDataFrame(LINES, "file_name string, line_no int, line string")
     scan = {r.file_name: r for r in scan_files(lines).collect()}
-    assert scan["a.psv"].n_lines == 8 and scan["a.psv"].n_data_lines == 4
+    assert scan["a.psv"].n_lines == 12 and scan["a.psv"].n_data_lines == 8
     assert scan["a.psv"].trailer_count == 4 and scan["a.psv"].header == HEADER
     assert scan["b.psv"].trailer_count is None and scan["b.psv"].n_columns == 7
