@@ -26,7 +26,7 @@ from martforge.llm.batches import portions
 from martforge.tables import read_table
 
 SPACE = "▁"
-MOST_WORDS = 250_000
+MOST_WORDS = 400_000
 DECODED_ROWS = 256
 _ENCODED = "doc_id bigint, ids array<int>, scores array<double>, n_pieces array<int>"
 
