@@ -186,7 +186,11 @@ FROM (
 
 
 def run_configured_sql_from_tables(spark: SparkSession, root: str, sql: str = YEARLY_ROLLUP_SQL) -> DataFrame:
-    """Bind the store table as ``SB`` and run a configured SQL text over it."""
+    """Bind the store table as ``SB`` and run a configured SQL text over it.
+
+    The name is bound in a session of its own, so the caller never sees it.
+    """
+    spark = spark.newSession()
     Tables(spark, root).store_txn.createOrReplaceTempView("SB")
     return star_schema.run_sql(spark, sql)
 
@@ -195,6 +199,7 @@ SURROGATE_KEYS_SQL = "SELECT app_transaction_id, FN_UUID() AS key_a, FN_UUID() A
 
 
 def surrogate_keys_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    spark = spark.newSession()
     Tables(spark, root).store_txn.createOrReplaceTempView("SB")
     register_uuid_function(spark)
     return spark.sql(SURROGATE_KEYS_SQL)
@@ -251,7 +256,8 @@ def single_file_export_from_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_input_views_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Bind two tables to the same view name in turn; the later binding wins."""
+    """Bind two tables to the same view name in turn, unseen by the caller; the later binding wins."""
+    spark = spark.newSession()
     t = Tables(spark, root)
     t.store_txn.createOrReplaceTempView("1CP")
     t.consumer_feed.createOrReplaceTempView("1CP")

@@ -15,6 +15,7 @@ import time
 import traceback
 import uuid
 from dataclasses import dataclass
+from functools import partial
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,13 +117,18 @@ def stage_one(source: FeedSource, reader: Reader, staging_root: str, audit: Audi
         return (source.name, FAILED, None, error)
 
 
+def _read_by_kind(spark: SparkSession, source: FeedSource) -> DataFrame:
+    """Find the reader only when the source is read, so that an unknown kind fails that source alone."""
+    return kind_reader(spark, source)()
+
+
 def stage_sources(spark: SparkSession, sources: list[FeedSource], readers: dict[str, Reader], staging_root: str,
                   audit: AuditLog, load_date, job_id: str | None = None) -> DataFrame:
     """Stage every source in order; returns one outcome row per source."""
     job_id = job_id or spark.sparkContext.applicationId
     outcomes = []
     for src in sources:
-        reader = readers.get(src.name) or kind_reader(spark, src)
+        reader = readers.get(src.name) or partial(_read_by_kind, spark, src)
         outcomes.append(stage_one(src, reader, staging_root, audit, load_date, job_id))
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
 
@@ -148,7 +154,7 @@ def resume_stage(spark: SparkSession, sources: list[FeedSource], readers: dict[s
         if before == SUCCEED:
             rows.append((src.name, before, "skip", None))
             continue
-        reader = readers.get(src.name) or kind_reader(spark, src)
+        reader = readers.get(src.name) or partial(_read_by_kind, spark, src)
         _, status, _, _ = stage_one(src, reader, staging_root, audit, load_date, job_id)
         rows.append((src.name, before, "rerun", status))
     return spark.createDataFrame(rows, "source string, prior_status string, action string, status string")

@@ -54,8 +54,9 @@ def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def _write_empty_partition(df: DataFrame, path: str, day: dt.date) -> None:
+    """Leave the load date's own folder without rows, whatever an earlier load put there."""
     schema_only = df.drop(STAMP).limit(0).coalesce(1)
-    schema_only.write.mode("append").parquet(f"{path}/{STAMP}={day.isoformat()}")
+    schema_only.write.mode("overwrite").parquet(f"{path}/{STAMP}={day.isoformat()}")
 
 
 def write_snapshot(df: DataFrame, root: str, source: str, load_date: dt.date | str, run_id: str | None = None) -> WriteResult:

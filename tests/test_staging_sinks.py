@@ -56,3 +56,35 @@ def test_stamp_replaces_any_case_and_reads_mixed_case_folders(spark):
     rows(spark).withColumn("Ins_Ts", F.lit("2024-01-31")).write.partitionBy("Ins_Ts").parquet(folder)
     back = read_folder(spark, folder)
     assert "ins_ts" in back.columns and dict(back.dtypes)["ins_ts"] == "date"
+
+
+def test_an_empty_reload_replaces_its_own_date_only(spark, tmp_path):
+    from martforge.sinks.staged import write_dynamic
+
+    folder = str(tmp_path / "history")
+    rows = spark.createDataFrame([(1,), (2,)], "id int")
+    write_dynamic(rows, folder, "2024-01-01")
+    write_dynamic(rows, folder, "2024-01-02")
+    assert write_dynamic(rows.limit(0), folder, "2024-01-02").n_records == 0
+    assert [str(row[0]) for row in spark.read.parquet(folder).select("ins_ts").collect()] == ["2024-01-01"] * 2
+
+
+def test_an_unknown_kind_fails_its_source_alone(spark, tmp_path):
+    from martforge.plans.staging import FeedSource, stage_sources
+    from martforge.sinks.audit_log import AuditLog
+
+    fields = {"location": "", "object_name": "x", "delimiter": "", "has_header": True, "enabled": True}
+    names = FeedSource.__dataclass_fields__
+    make = lambda name, pos, kind: FeedSource(**{k: v for k, v in {"name": name, "list_pos": pos, "kind": kind, **fields}.items() if k in names})
+    good = lambda: spark.createDataFrame([(1,)], "id int")
+    sources = [make("ODD", 1, "carrier_pigeon"), make("SB", 2, "jdbc")]
+    rows = stage_sources(spark, sources, {"SB": good}, str(tmp_path / "staging"), AuditLog(spark, str(tmp_path / "audit")), "2024-01-01")
+    assert [row[1] for row in rows.collect()] == ["Failed", "Succeed"]
+
+
+def test_configured_names_are_not_left_in_the_session(spark, root):
+    from martforge.plans import mart_jobs
+
+    mart_jobs.register_input_views_from_tables(spark, root).count()
+    mart_jobs.run_configured_sql_from_tables(spark, root).count()
+    assert not {"1CP", "SB"} & {table.name for table in spark.catalog.listTables()}
