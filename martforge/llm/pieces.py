@@ -9,8 +9,10 @@ can differ among a text's N best ones, so the search runs over the lattice of th
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import os
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import repeat
@@ -232,6 +234,58 @@ def best_segmentations(model: PieceModel, words: tuple[str, ...], n_best: int) -
     return found
 
 
+def encoded_batches(batches: Iterable[pa.RecordBatch], model_path: str, n_best: int) -> Iterator[pa.RecordBatch]:
+    """Encode batches of `doc_id, text`, a portion of text at a time."""
+    model = load_model(model_path)
+    kept = known_words(model_path)
+    alternatives = lru_cache(maxsize=50_000)(lambda words: best_segmentations(model, words, n_best))
+    for part in portions(batches):
+        if len(kept[0].words) > MOST_WORDS:
+            kept[0] = Segmenter(model)
+        known = kept[0]
+        texts = part["text"].to_pylist()
+        batch = TextBatch([" " + text.replace("▁", " ") if text else "" for text in texts])
+        data = batch.data
+        # A word begins with its spaces; line feeds stand alone.
+        before = np.concatenate(([10], data[:-1]))
+        starts = np.flatnonzero(((data == 32) & (before != 32)) | (data == 10) | (before == 10))
+        ends = np.append(starts[1:], len(data))
+        inside = np.ones(len(data), dtype=bool)
+        inside[batch.starts + batch.sizes] = False
+        starts, ends = starts[inside[starts]], ends[inside[starts]]
+        hashes, first, word = np.unique(run_hash(batch.byte_sums(), starts, ends), return_index=True, return_inverse=True)
+        raw = data.tobytes()
+        spans = list(zip(starts[first].tolist(), ends[first].tolist()))
+
+        def word_at(i: int) -> str:
+            start, end = spans[i]
+            return raw[start:end].decode("utf-8", "surrogatepass").replace(" ", SPACE)
+
+        places = known.find(hashes, word_at)[word]
+        bounds = np.searchsorted(starts, np.append(batch.starts, len(data)))
+        sizes = known.sizes[places]
+        ids = slices(known.ids, known.starts[places], sizes)
+        tokens = np.concatenate(([0], np.cumsum(sizes)))[bounds]
+        scores, counts = [], []
+        for start, end in zip(bounds, bounds[1:]):
+            own = places[start:end]
+            losses = known.losses[own]
+            few = np.argpartition(losses, n_best - 2)[: n_best - 1] if len(own) >= n_best else np.arange(len(own))
+            best = alternatives(tuple(known.words[p] for p in own[np.sort(few)]))
+            rest, pieces = known.scores[own].sum() - best[0][0], sizes[start:end].sum() - len(best[0][1])
+            scores.append([rest + score for score, _ in best])
+            counts.append([pieces + len(found) for _, found in best])
+        yield pa.RecordBatch.from_arrays(
+            [
+                part["doc_id"],
+                pa.ListArray.from_arrays(tokens.astype(np.int32), pa.array(ids, pa.int32())),
+                pa.array(scores, pa.list_(pa.float64())),
+                pa.array(counts, pa.list_(pa.int32())),
+            ],
+            names=["doc_id", "ids", "scores", "n_pieces"],
+        )
+
+
 def encode_documents(documents: DataFrame, model_path: str, n_best: int = 3) -> DataFrame:
     """Encode each text, with the scores of its N best segmentations.
 
@@ -243,54 +297,7 @@ def encode_documents(documents: DataFrame, model_path: str, n_best: int = 3) ->
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load_model(model_path)
-        kept = known_words(model_path)
-        alternatives = lru_cache(maxsize=50_000)(lambda words: best_segmentations(model, words, n_best))
-        for part in portions(batches):
-            if len(kept[0].words) > MOST_WORDS:
-                kept[0] = Segmenter(model)
-            known = kept[0]
-            texts = part["text"].to_pylist()
-            batch = TextBatch([" " + text.replace("▁", " ") if text else "" for text in texts])
-            data = batch.data
-            # A word begins with its spaces; line feeds stand alone.
-            before = np.concatenate(([10], data[:-1]))
-            starts = np.flatnonzero(((data == 32) & (before != 32)) | (data == 10) | (before == 10))
-            ends = np.append(starts[1:], len(data))
-            inside = np.ones(len(data), dtype=bool)
-            inside[batch.starts + batch.sizes] = False
-            starts, ends = starts[inside[starts]], ends[inside[starts]]
-            hashes, first, word = np.unique(run_hash(batch.byte_sums(), starts, ends), return_index=True, return_inverse=True)
-            raw = data.tobytes()
-            spans = list(zip(starts[first].tolist(), ends[first].tolist()))
-
-            def word_at(i: int) -> str:
-                start, end = spans[i]
-                return raw[start:end].decode("utf-8", "surrogatepass").replace(" ", SPACE)
-
-            places = known.find(hashes, word_at)[word]
-            bounds = np.searchsorted(starts, np.append(batch.starts, len(data)))
-            sizes = known.sizes[places]
-            ids = slices(known.ids, known.starts[places], sizes)
-            tokens = np.concatenate(([0], np.cumsum(sizes)))[bounds]
-            scores, counts = [], []
-            for start, end in zip(bounds, bounds[1:]):
-                own = places[start:end]
-                losses = known.losses[own]
-                few = np.argpartition(losses, n_best - 2)[: n_best - 1] if len(own) >= n_best else np.arange(len(own))
-                best = alternatives(tuple(known.words[p] for p in own[np.sort(few)]))
-                rest, pieces = known.scores[own].sum() - best[0][0], sizes[start:end].sum() - len(best[0][1])
-                scores.append([rest + score for score, _ in best])
-                counts.append([pieces + len(found) for _, found in best])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part["doc_id"],
-                    pa.ListArray.from_arrays(tokens.astype(np.int32), pa.array(ids, pa.int32())),
-                    pa.array(scores, pa.list_(pa.float64())),
-                    pa.array(counts, pa.list_(pa.int32())),
-                ],
-                names=["doc_id", "ids", "scores", "n_pieces"],
-            )
+        return encoded_batches(batches, model_path, n_best)
 
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(encode, _ENCODED)
 
@@ -317,10 +324,24 @@ def segmentations_from_tables(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode all documents with the piece model in the folder that `TOKENIZER_DIR` names.
 
     Returns `doc_id`, `scores` and `n_pieces` of the three best segmentations, a checksum of
-    the best one's ids, and the digest of the text that they decode to.
+    the best one's ids, and the digest of the text that they decode to. Both steps run in one
+    pass, so the ids never leave the worker.
     """
     model_path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_documents(read_table(spark, root, "documents"), model_path)
-    checksum = F.crc32(F.array_join("ids", " ").cast("binary")).alias("ids_crc32")
-    decoded = decode_documents(encoded.select("*", checksum), model_path)
-    return decoded.select("doc_id", "scores", "n_pieces", "ids_crc32", F.sha2("text", 256).alias("decoded_sha256"))
+
+    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = load_model(model_path)
+        for batch in encoded_batches(batches, model_path, 3):
+            ids, bounds = batch["ids"].flatten().to_numpy(), batch["ids"].offsets.to_numpy()
+            texts = model.decode(ids, bounds)
+            checksums = [zlib.crc32(ids[start:end].tobytes()) for start, end in zip(bounds, bounds[1:])]
+            digests = [hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest() for text in texts]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["scores"], batch["n_pieces"], pa.array(checksums, pa.int64()), pa.array(digests)],
+                names=["doc_id", "scores", "n_pieces", "ids_crc32", "decoded_sha256"],
+            )
+
+    documents = read_table(spark, root, "documents").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    return documents.mapInArrow(
+        digest, "doc_id bigint, scores array<double>, n_pieces array<int>, ids_crc32 bigint, decoded_sha256 string"
+    )
