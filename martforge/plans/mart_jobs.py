@@ -45,16 +45,17 @@ def stage(spark: SparkSession, t: Tables, mart: Mart, names: list[str], load_dat
     return staging.stage_sources(spark, sources, staging.table_readers(t), mart.staging_root, mart.audit, load_date)
 
 
-def build(spark: SparkSession, t: Tables, mart: Mart, names: list[str], load_date=DEFAULT_LOAD_DATE) -> DataFrame:
-    targets = [x for x in star_schema.configured_targets(t.mart_targets) if x.name in names]
+def stage_and_build(spark: SparkSession, t: Tables, mart: Mart, names: list[str], load_date=DEFAULT_LOAD_DATE) -> DataFrame:
+    """Build the named targets, and stored tables that read them, from freshly staged feeds."""
+    targets = star_schema.with_stored_readers(spark, star_schema.configured_targets(t.mart_targets), names, mart.schema)
+    stage(spark, t, mart, [feed for feed in FEEDS if any(feed in x.inputs for x in targets)], load_date)
     return star_schema.build_star_schema(spark, targets, mart, load_date)
 
 
 def full_build(spark: SparkSession, root: str, load_date=DEFAULT_LOAD_DATE) -> tuple[Tables, Mart, DataFrame]:
     t = Tables(spark, root)
     mart = new_mart(spark, "star")
-    stage(spark, t, mart, ["OL", "SB", "1CP"], load_date)
-    outcomes = build(spark, t, mart, ["REGIS_DIM", "CHILD_DIM", "RTL_TXN_FCT"], load_date)
+    outcomes = stage_and_build(spark, t, mart, ["REGIS_DIM", "CHILD_DIM", "RTL_TXN_FCT"], load_date)
     outcomes.cache().count()
     return t, mart, outcomes
 
@@ -123,15 +124,13 @@ def preview_rows_from_tables(spark: SparkSession, root: str, n: int = 20) -> Dat
 
 def build_registration_dim_from_tables(spark: SparkSession, root: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
     t, mart = Tables(spark, root), new_mart(spark, "regis")
-    stage(spark, t, mart, ["1CP"], load_date)
-    build(spark, t, mart, ["REGIS_DIM"], load_date)
+    stage_and_build(spark, t, mart, ["REGIS_DIM"], load_date)
     return stored(spark, mart, "regis_dim")
 
 
 def build_child_dim_from_tables(spark: SparkSession, root: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
     t, mart = Tables(spark, root), new_mart(spark, "child")
-    stage(spark, t, mart, ["1CP"], load_date)
-    build(spark, t, mart, ["CHILD_DIM"], load_date)
+    stage_and_build(spark, t, mart, ["CHILD_DIM"], load_date)
     return stored(spark, mart, "child_dim")
 
 
@@ -164,8 +163,7 @@ def fact_exactly_once_check_from_tables(spark: SparkSession, root: str) -> DataF
 
 def dim_key_uniqueness_check_from_tables(spark: SparkSession, root: str) -> DataFrame:
     t, mart = Tables(spark, root), new_mart(spark, "dims")
-    stage(spark, t, mart, ["1CP"])
-    build(spark, t, mart, ["REGIS_DIM", "CHILD_DIM"])
+    stage_and_build(spark, t, mart, ["REGIS_DIM", "CHILD_DIM"])
     return star_schema.dim_key_check(stored(spark, mart, "regis_dim"), stored(spark, mart, "child_dim"))
 
 

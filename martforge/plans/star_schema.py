@@ -4,8 +4,8 @@ A target is a name, a list of inputs, a SQL text and a table name. Each input is
 a view under its own name (plus a few cleaned views derived from it, see
 ``derived_views``); a name ending in ``_DIM`` in any case is read from the warehouse
 schema as last stored, any other from staging. The SQL runs with ``FN_UUID()`` available
-for surrogate keys, the result replaces the target's table, and the views are dropped so
-that nothing leaks into the next target.
+for surrogate keys, the result replaces the target's table, and the names then mean again
+what they meant to the caller, so that nothing leaks into the next target.
 
 Dimensions are stored before the fact is built, and the fact joins the *stored* keys, so
 the keys in the fact always exist in the dimension even though ``FN_UUID()`` draws new
@@ -14,10 +14,11 @@ keys each time a plan runs.
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 import traceback
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,6 +31,7 @@ from martforge.sinks.audit_log import FAILED, STARTED, SUCCEED, AuditLog, iso_ru
 from martforge.sinks.warehouse import ensure_schema, overwrite_table
 from martforge.sources.staged import read_snapshot
 from martforge.sources.warehouse import read_table
+from martforge.workspace import cut_lineage
 
 REGIS_DIM_SQL = """
 SELECT FN_UUID() AS regis_key, consumer_id, consumer_name, segment, email, city, registered_on,
@@ -43,8 +45,9 @@ SELECT FN_UUID() AS child_key, child_id, consumer_id, child_name, birth_date,
 FROM `1CP_CHILDREN`
 """
 
-# Transactions without a card skip the joins: NULL keys would otherwise all hash to one
-# shuffle partition.
+# One card can be on a large share of all transactions, so each transaction takes one of 16
+# salts and meets the lookup, which holds every consumer once per salt, in a single join.
+# Transactions without a card skip it: NULL keys would all hash to one shuffle partition.
 RTL_TXN_FCT_SQL = """
 WITH txn AS (
   SELECT 'OL' AS channel, txn_id, consumer_id, txn_date, amount_cents,
@@ -56,12 +59,16 @@ WITH txn AS (
          CAST(amount * 100 AS BIGINT) AS amount_cents, txn_status
   FROM SB
 ),
-kids AS (SELECT consumer_id, count(*) AS n_children FROM child_dim GROUP BY consumer_id)
-SELECT t.channel, t.txn_id, r.regis_key, t.consumer_id, t.txn_date, t.amount_cents, t.txn_status,
-       coalesce(k.n_children, 0) AS n_children
+kids AS (SELECT consumer_id, count(*) AS n_children FROM child_dim GROUP BY consumer_id),
+consumers AS (
+  SELECT consumer_id, r.regis_key, coalesce(k.n_children, 0) AS n_children
+  FROM REGIS_DIM r FULL OUTER JOIN kids k USING (consumer_id)
+),
+lookup AS (SELECT *, explode(sequence(0, 15)) AS salt FROM consumers)
+SELECT t.channel, t.txn_id, l.regis_key, t.consumer_id, t.txn_date, t.amount_cents, t.txn_status,
+       coalesce(l.n_children, 0) AS n_children
 FROM txn t
-LEFT JOIN REGIS_DIM r ON t.consumer_id = r.consumer_id
-LEFT JOIN kids k ON t.consumer_id = k.consumer_id
+LEFT JOIN lookup l ON t.consumer_id = l.consumer_id AND pmod(hash(t.txn_id), 16) = l.salt
 WHERE t.consumer_id IS NOT NULL
 UNION ALL
 SELECT channel, txn_id, CAST(NULL AS STRING) AS regis_key, consumer_id, txn_date, amount_cents,
@@ -149,9 +156,9 @@ def children(normalized: DataFrame) -> DataFrame:
     )
 
 
-def bind_inputs(spark: SparkSession, target: Target, mart: Mart) -> list[str]:
-    """Register the target's inputs (and derived views) as temp views; return their names."""
-    names = []
+def input_views(spark: SparkSession, target: Target, mart: Mart) -> dict[str, DataFrame]:
+    """The target's inputs and the views derived from them, by name."""
+    views = {}
     for name in target.inputs:
         if is_dimension(name):
             df = read_table(spark, f"{mart.schema}.{name}")
@@ -159,11 +166,24 @@ def bind_inputs(spark: SparkSession, target: Target, mart: Mart) -> list[str]:
             df = mart.views[name]()
         else:
             df = read_snapshot(spark, mart.staging_root, name)
-        views = {name: df, **derived_views(name, df)}
-        for view, vdf in views.items():
-            vdf.createOrReplaceTempView(view)
-            names.append(view)
-    return names
+        views |= {name: df, **derived_views(name, df)}
+    return views
+
+
+@contextmanager
+def bound_views(spark: SparkSession, views: dict[str, DataFrame]) -> Iterator[None]:
+    """Offer views to SQL for a while; views that the caller has under the same names come back afterwards."""
+    temporary = {r.viewName.lower() for r in spark.sql("SHOW VIEWS").where("isTemporary").collect()}
+    hidden = {name: spark.table(f"`{name}`") for name in views if name.lower() in temporary}
+    try:
+        for name, df in views.items():
+            df.createOrReplaceTempView(name)
+        yield
+    finally:
+        for name in views:
+            spark.catalog.dropTempView(name)
+        for name, df in hidden.items():
+            df.createOrReplaceTempView(name)
 
 
 def run_sql(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
@@ -174,22 +194,31 @@ def run_sql(spark: SparkSession, sql: str, args: dict | None = None) -> DataFram
 
 def build_target(spark: SparkSession, target: Target, mart: Mart, load_date) -> int:
     """Build one target and replace its table; returns the number of rows stored."""
-    bound = bind_inputs(spark, target, mart)
-    try:
+    with bound_views(spark, input_views(spark, target, mart)):
         result = run_sql(spark, target.sql, {"load_date": as_date(load_date).isoformat()})
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         ensure_schema(spark, mart.schema)
         overwrite_table(result.observe(obs, F.count(F.lit(1)).alias("n")), f"{mart.schema}.{table_short_name(target)}")
         return int(obs.get["n"])
-    finally:
-        for view in bound:
-            spark.catalog.dropTempView(view)
 
 
 def table_short_name(target: Target) -> str:
     return target.table_name.split(".")[-1]
 
 
+def with_stored_readers(spark: SparkSession, targets: list[Target], names: list[str], schema: str) -> list[Target]:
+    """The named targets, and every stored table that reads one of them.
+
+    A rebuilt dimension has new keys, so a fact that holds the old ones must be built again.
+    """
+    chosen = {name.upper() for name in names}
+    for t in sorted(targets, key=lambda t: t.list_pos):
+        reads = {name.upper() for name in t.inputs if is_dimension(name)}
+        if reads & chosen and spark.catalog.tableExists(f"{schema}.{table_short_name(t)}"):
+            chosen.add(t.name.upper())
+    return [t for t in targets if t.name.upper() in chosen]
+
+
 def order_problems(targets: list[Target]) -> dict[str, str]:
     """Targets that read a dimension built at the same or a later position."""
     pos = {t.name.upper(): t.list_pos for t in targets}
@@ -324,8 +353,26 @@ def merge_registrations(stored_dim: DataFrame, newer_profile: DataFrame, load_da
 
 
 def patch_fact_keys(fact: DataFrame, merged_dim: DataFrame) -> DataFrame:
-    """Fill the surrogate key of fact rows whose consumer was new to the dimension."""
-    new_keys = merged_dim.where(F.col("is_new")).select(F.col("consumer_id").alias("n_consumer"), F.col("regis_key").alias("new_key"))
-    return fact.join(new_keys, F.col("consumer_id") == F.col("n_consumer"), "left").select(
-        *[F.coalesce("regis_key", "new_key").alias("regis_key") if c == "regis_key" else F.col(c) for c in fact.columns]
-    )
+    """Fill the surrogate key of fact rows whose consumer was new to the dimension.
+
+    Only rows with a card but no key meet the new consumers; all others pass by the join.
+    """
+    new_keys = merged_dim.where("is_new").select("consumer_id", F.col("regis_key").alias("new_key"))
+    open_rows = F.col("regis_key").isNull() & F.col("consumer_id").isNotNull()
+    patched = fact.where(open_rows).join(new_keys, "consumer_id", "left").withColumn("regis_key", F.col("new_key"))
+    return fact.where(~open_rows).unionByName(patched.select(fact.columns))
+
+
+def upsert_registrations(spark: SparkSession, mart: Mart, newer_feed: DataFrame, load_date) -> DataFrame:
+    """Merge newer registration files into the stored dimension and give the stored fact the new keys.
+
+    Returns the merged dimension with `is_new` for consumers that it did not hold before.
+    """
+    profile = registrations.latest_profile(registrations.normalize(newer_feed))
+    stored = read_table(spark, f"{mart.schema}.regis_dim")
+    merged = cut_lineage(merge_registrations(stored, profile, load_date))
+    overwrite_table(merged.drop("is_new"), f"{mart.schema}.regis_dim")
+    fact = f"{mart.schema}.rtl_txn_fct"
+    if spark.catalog.tableExists(fact):
+        overwrite_table(patch_fact_keys(read_table(spark, fact), merged), fact)
+    return merged

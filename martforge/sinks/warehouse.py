@@ -2,10 +2,16 @@
 
 Connection options are passed per call and never stored with the table, so secrets stay
 with the caller's secret store.
+
+A catalog table is written to a folder of its own and switched over once that is complete. A
+failed write leaves the old table as it was, and a query may read the table that it replaces.
+Folders of earlier versions stay until the warehouse's own retention removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,7 +30,24 @@ def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet", jdbc_url: st
             writer = writer.option(k, v)
         writer.save()
         return
-    df.write.mode("overwrite").format(fmt).saveAsTable(name)
+    spark = df.sparkSession
+    schema, _, table = name.rpartition(".")
+    database = spark.catalog.getDatabase(schema or spark.catalog.currentDatabase())
+    folder = f"{database.locationUri.rstrip('/')}/{table}-{uuid.uuid4().hex}"
+    df.write.format(fmt).save(folder)
+    _switch_table(spark, name, folder, fmt)
+
+
+def _switch_table(spark: SparkSession, name: str, folder: str, fmt: str) -> None:
+    """Let a table name stand for the data in a folder; one atomic step if the columns stay the same."""
+    written = spark.read.format(fmt).load(folder)
+    if spark.catalog.tableExists(name):
+        if spark.table(name).dtypes == written.dtypes:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=folder, source=fmt)
 
 
 def single_partition(df: DataFrame, n: int = 1) -> DataFrame:

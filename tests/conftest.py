@@ -31,3 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def root():
     return data_root()
+
+
+@pytest.fixture(scope="session")
+def small_root():
+    return data_root("sf0.001")
