@@ -26,3 +26,9 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     if not fs.exists(p):
         return False
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
+
+
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False when it exists already."""
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.createNewFile(p))

@@ -205,31 +205,21 @@ def merge_history(history: DataFrame, new_choices: DataFrame) -> DataFrame:
     return updated.unionByName(opened).select("*", F.col("valid_to").isNull().alias("is_current"))
 
 
-def registration_problems(normalized_with_raw: DataFrame) -> DataFrame:
-    """First failing check per row: consumer_id, registered_on, child_id, birth_date."""
-    n = normalized_with_raw
-    reason = (
-        F.when(F.col("consumer_id").isNull(), F.lit("consumer_id"))
-        .when(F.col("registered_on").isNull(), F.lit("registered_on"))
-        .when(F.col("raw_child_id").isNotNull() & F.col("child_id").isNull(), F.lit("child_id"))
-        .when(F.col("child_id").isNotNull() & F.col("birth_date").isNull(), F.lit("birth_date"))
-    )
-    return n.select("*", reason.alias("reason"))
-
-
 def validate_registrations(feed: DataFrame) -> DataFrame:
-    """Every feed row with the first reason it fails validation (NULL when it passes)."""
-    file_date = date_in_name(F.col("feed_file"))
+    """Every feed row, as it came, with the first reason it fails validation (NULL when it passes).
+
+    The checks, in order: consumer_id, registered_on, child_id, birth_date.
+    """
+    child = clean_id(F.col("child_id"))
     birth = parse_day(F.col("child_birth_date"))
-    typed = feed.select(
-        clean_id(F.col("consumer_id")).alias("consumer_id"),
-        parse_day(F.col("registered_on")).alias("registered_on"),
-        F.col("child_id").alias("raw_child_id"),
-        clean_id(F.col("child_id")).alias("child_id"),
-        F.when(birth <= file_date, birth).alias("birth_date"),
-        "feed_file",
+    born = F.coalesce(birth <= date_in_name(F.col("feed_file")), F.lit(False))
+    reason = (
+        F.when(clean_id(F.col("consumer_id")).isNull(), F.lit("consumer_id"))
+        .when(parse_day(F.col("registered_on")).isNull(), F.lit("registered_on"))
+        .when(F.col("child_id").isNotNull() & child.isNull(), F.lit("child_id"))
+        .when(child.isNotNull() & ~born, F.lit("birth_date"))
     )
-    return registration_problems(typed)
+    return feed.withColumn("reason", reason)
 
 
 def household_links(normalized: DataFrame, consumers: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql import types as T
 from martforge.functions.stamps import source_label
 from martforge.functions.timefmt import epoch_to_local_time, iso_time_text
 from martforge.operators import audit
+from martforge.sinks.audit_log import AuditLog
 from martforge.sources.pipe_text import scan_files
 from martforge.tables import LOAD_STATS, Tables, table_path
+from martforge.workspace import cut_lineage, fresh_dir
 
 STATS_SCHEMA = T.StructType(
     [
@@ -36,9 +38,16 @@ def readable_duration_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return audit.readable(Tables(spark, root).load_events)
 
 
+def record_statistics(log: AuditLog, events: DataFrame, stats: DataFrame) -> DataFrame:
+    """Append the rebuilt statistics of successful runs to the log's statistics table."""
+    rebuilt = cut_lineage(audit.statistics(events, stats))
+    log.import_statistics(rebuilt)
+    return rebuilt
+
+
 def audit_record_statistics_from_tables(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return audit.statistics(t.load_events, t.load_stats)
+    return record_statistics(AuditLog(spark, fresh_dir(spark, "statistics")), t.load_events, t.load_stats)
 
 
 def audit_complete_run_from_tables(spark: SparkSession, root: str) -> DataFrame:

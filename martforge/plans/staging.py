@@ -10,7 +10,7 @@ remaining sources still run.
 
 from __future__ import annotations
 
-import datetime as dt
+import logging
 import time
 import traceback
 import uuid
@@ -26,6 +26,8 @@ from martforge.sinks.staged import write_snapshot
 from martforge.sources.pipe_text import parse_lines
 from martforge.tables import Tables
 
+log = logging.getLogger(__name__)
+
 Reader = Callable[[], DataFrame]
 
 OUTCOME_SCHEMA = "source string, status string, n_records bigint, error string"
@@ -67,7 +69,8 @@ def kind_reader(spark: SparkSession, source: FeedSource, jdbc_options: dict | No
     if source.kind == "remote_csv":
         return lambda: online_rows(read_lines(spark, source.location, source.object_name))
     if source.kind == "object_csv":
-        return lambda: read_pipe_csv(spark, f"{source.location.rstrip('/')}/{source.object_name}")
+        path = f"{source.location.rstrip('/')}/{source.object_name}"
+        return lambda: read_pipe_csv(spark, path, delimiter=source.delimiter, has_header=source.has_header)
     if source.kind == "jdbc":
         opts = dict(jdbc_options or {})
         key = opts.pop("partitionColumn", "app_transaction_id")
@@ -93,8 +96,8 @@ def stage_one(source: FeedSource, reader: Reader, staging_root: str, audit: Audi
     start_ms = int(time.time() * 1000)
     run_key = iso_run_key(start_ms)
     base = {"run_key": run_key, "job_id": job_id, "source": source.name, "start_ms": start_ms}
-    audit.append_events([{**base, "status": "Started"}])
     try:
+        audit.append_events([{**base, "status": "Started"}])
         result = write_snapshot(reader(), staging_root, source.name, load_date, run_id=uuid.uuid4().hex)
         took = int(time.time() * 1000) - start_ms
         audit.append_statistics(
@@ -113,22 +116,30 @@ def stage_one(source: FeedSource, reader: Reader, staging_root: str, audit: Audi
         return (source.name, SUCCEED, result.n_records, None)
     except Exception as exc:  # a failing source must not stop the others
         error = "".join(traceback.format_exception_only(type(exc), exc)).strip()
-        audit.append_events([{**base, "status": FAILED, "error": error}])
+        try:
+            audit.append_events([{**base, "status": FAILED, "error": error}])
+        except Exception:  # the outcome row still tells of the failure
+            log.exception("could not record the failure of source %s", source.name)
         return (source.name, FAILED, None, error)
 
 
-def _read_by_kind(spark: SparkSession, source: FeedSource) -> DataFrame:
+def _read_by_kind(spark: SparkSession, source: FeedSource, jdbc_options: dict | None = None) -> DataFrame:
     """Find the reader only when the source is read, so that an unknown kind fails that source alone."""
-    return kind_reader(spark, source)()
+    return kind_reader(spark, source, jdbc_options)()
 
 
 def stage_sources(spark: SparkSession, sources: list[FeedSource], readers: dict[str, Reader], staging_root: str,
-                  audit: AuditLog, load_date, job_id: str | None = None) -> DataFrame:
-    """Stage every source in order; returns one outcome row per source."""
+                  audit: AuditLog, load_date, job_id: str | None = None,
+                  jdbc_options: dict[str, dict] | None = None) -> DataFrame:
+    """Stage every source in order; returns one outcome row per source.
+
+    A source without a reader is read by its kind. `jdbc_options` holds user, password, driver
+    and the like by source name, so that secrets stay out of the configuration table.
+    """
     job_id = job_id or spark.sparkContext.applicationId
     outcomes = []
     for src in sources:
-        reader = readers.get(src.name) or partial(_read_by_kind, spark, src)
+        reader = readers.get(src.name) or partial(_read_by_kind, spark, src, (jdbc_options or {}).get(src.name))
         outcomes.append(stage_one(src, reader, staging_root, audit, load_date, job_id))
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
 

@@ -4,6 +4,9 @@ Every write is a new batch in its own subfolder, so concurrent writers never sha
 temporary folder and nothing is ever updated in place. A run's current state is derived
 from its events (see ``martforge.operators.audit``); the latest write wins by
 ``written_at``, never by arrival order.
+
+An event id is claimed by creating an empty file named after it, which only one of several
+writers can do, so ids never repeat.
 """
 
 from __future__ import annotations
@@ -89,18 +92,11 @@ class AuditLog:
         self._last_event_id = None
 
     def append_events(self, rows: list[dict]) -> DataFrame:
-        """Append events in one batch; event ids continue after the greatest stored one.
-
-        The greatest id is read once per writer and then carried forward, so a job that
-        appends many small batches does not rescan the history each time.
-        """
-        if self._last_event_id is None:
-            self._last_event_id = int(self.events().select(F.max("event_id")).first()[0] or 0)
-        last = self._last_event_id
+        """Append events in one batch; event ids continue after the greatest one stored or claimed."""
         now = utc_now()
         records = [
             (
-                int(last) + i + 1,
+                self._claim_event_id(),
                 r.get("run_key"),
                 r.get("job_id"),
                 r.get("source"),
@@ -109,13 +105,31 @@ class AuditLog:
                 r.get("written_at", now),
                 r.get("error"),
             )
-            for i, r in enumerate(rows)
+            for r in rows
         ]
         batch = self.spark.createDataFrame(records, EVENT_SCHEMA)
         batch.write.parquet(f"{self.events_dir}/batch-{uuid.uuid4().hex}")
-        self._last_event_id = last + len(records)
         return batch
 
+    def _claim_event_id(self) -> int:
+        """The next free event id, now this writer's own.
+
+        The greatest stored id is read once per writer; from there on, claims show what others took.
+        """
+        if self._last_event_id is None:
+            self._last_event_id = int(self.events().select(F.max("event_id")).first()[0] or 0)
+        self._last_event_id += 1
+        while not hadoop_fs.create_new(self.spark, f"{self.root}/event_ids/{self._last_event_id}"):
+            self._last_event_id += 1
+        return self._last_event_id
+
+    def import_statistics(self, statistics: DataFrame) -> None:
+        """Add statistics rows computed elsewhere as one batch, written now."""
+        rows = statistics.withColumn("written_at", F.lit(utc_now()))
+        rows.select([F.col(f.name).cast(f.dataType) for f in STATS_SCHEMA]).write.parquet(
+            f"{self.stats_dir}/batch-{uuid.uuid4().hex}"
+        )
+
     def append_statistics(self, rows: list[dict]) -> None:
         now = utc_now()
         records = [

@@ -1,39 +1,55 @@
 """Drop folders of delimited text files.
 
 ``read_lines`` turns every file of a folder into ``(file_name, line_no, line)`` rows, the
-shape the pipe parser works on. Each file is read whole by one task (delimited drop files
-cannot be split safely at line boundaries when quoted fields may hold the delimiter), and
-its lines are numbered in order. Any Hadoop file system URI works, so executors read the
-files directly.
+shape the pipe parser works on. Large files are read in several splits. Any Hadoop file system
+URI works, so executors read the files directly.
 
 ``read_pipe_csv`` is the plain reader for an export with a header and one fixed layout.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Lines of every file in ``folder``; ``file_name`` is ``<folder name>/<file name>``."""
-    files = spark.read.option("wholetext", "true").text(f"{folder.rstrip('/')}/{pattern}")
-    name = F.regexp_extract(F.input_file_name(), r"([^/]+/[^/]+)$", 1)
-    lines = files.select(
-        name.alias("file_name"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "line"),
+def located(lines: DataFrame) -> DataFrame:
+    """Lines of a text source with their file and the start of the split that held them."""
+    return lines.select("value", "_metadata.file_path", "_metadata.file_block_start")
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of each file from 1, from the lines that the splits before them hold.
+
+    ``file_name`` is ``<folder name>/<file name>``. A task reads a split in order, so a line's
+    place in it needs no sort, and no file gathers in one task.
+    """
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    split = ["file_path", "file_block_start"]
+    before = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = placed.groupBy(*split).agg(F.min("place").alias("first_place"), F.count(F.lit(1)).alias("n_lines"))
+    offsets = splits.select(*split, "first_place", F.coalesce(F.sum("n_lines").over(before), F.lit(0)).alias("n_before"))
+    return placed.join(offsets, split).select(
+        F.regexp_extract("file_path", r"([^/]+/[^/]+)$", 1).alias("file_name"),
+        (F.col("place") - F.col("first_place") + F.col("n_before") + 1).cast("int").alias("line_no"),
+        F.col("value").alias("line"),
     )
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def read_pipe_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Pipe-delimited CSV with a header; every column is read as text.
+def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Numbered lines of every file in ``folder``; only a line feed ends a line."""
+    return number_lines(located(spark.read.option("lineSep", "\n").text(f"{folder.rstrip('/')}/{pattern}")))
+
+
+def read_pipe_csv(spark: SparkSession, path: str, multi_line: bool = False, delimiter: str = "|",
+                  has_header: bool = True) -> DataFrame:
+    """Delimited text of one layout; every column is read as text.
 
     `feed_file` names the file of each row, unless the export has such a column itself.
     """
     rows = (
-        spark.read.option("sep", "|")
-        .option("header", "true")
+        spark.read.option("sep", delimiter)
+        .option("header", str(has_header).lower())
         .option("inferSchema", "false")
         .option("multiLine", str(multi_line).lower())
         .csv(path)
