@@ -18,10 +18,5 @@ def register_uuid_function(spark: SparkSession, name: str = "FN_UUID") -> None:
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}() RETURNS STRING RETURN uuid()")
 
 
-def new_key() -> Column:
-    """A fresh random UUID text per row and per call."""
-    return F.expr("uuid()")
-
-
 def is_wellformed_key(c: Column) -> Column:
     return F.coalesce(c.rlike(UUID_PATTERN), F.lit(False))

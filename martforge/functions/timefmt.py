@@ -67,10 +67,6 @@ def iso_time_text_of_millis(ms: Column) -> Column:
     return iso_text_of_wall_clock(millis_to_utc_wall_clock(ms))
 
 
-def elapsed_millis(start_ms: Column, end_ms: Column) -> Column:
-    return end_ms - start_ms
-
-
 def readable_duration(ms: Column) -> Column:
     """Unpadded ``Hh:Mm:Ss`` with hours wrapping at 24, as the audit logs it."""
     hours = F.pmod(F.floor(ms / 3_600_000), F.lit(24))

@@ -9,7 +9,7 @@ the registration dimension.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.text import (
@@ -19,8 +19,10 @@ from martforge.functions.text import (
     clean_upper,
     date_in_name,
     parse_day,
+    strip_accents,
 )
 from martforge.operators.components import connected_components
+from martforge.workspace import cut_lineage
 
 PROFILE_TEXT = ["consumer_name", "segment", "email", "city"]
 PROFILE_ATTRS = PROFILE_TEXT + ["registered_on"]
@@ -45,15 +47,10 @@ def normalize(feed: DataFrame) -> DataFrame:
     )
 
 
-def most_frequent(counted: DataFrame, keys: list[str], value: str = "value", count: str = "n") -> DataFrame:
-    """Per key group, the value with the highest count; ties to shorter, then smaller text."""
-    rank = F.struct(-F.col(count), F.length(value), F.col(value))
-    return counted.groupBy(*keys).agg(F.min_by(value, rank).alias("choice"))
-
-
 def modal_values(rows: DataFrame, keys: list[str], attrs: dict) -> DataFrame:
     """Per key group, each attribute's most frequent non-NULL text (ties to the shorter,
-    then smaller text) and its number of distinct values (``n_<attr>``).
+    then smaller text) and its number of distinct values (``n_<attr>``). Groups without any
+    value stay, with NULLs.
 
     Attributes are unpivoted so one aggregation counts every (attribute, value); partial
     aggregation runs before each shuffle, so a key with a huge number of rows never reaches
@@ -65,11 +62,11 @@ def modal_values(rows: DataFrame, keys: list[str], attrs: dict) -> DataFrame:
         F.explode(
             F.array(*[F.struct(F.lit(a).alias("attr"), attrs[a].cast("string").alias("value")) for a in names])
         ).alias("kv"),
-    ).select(*keys, "kv.attr", "kv.value").where(F.col("value").isNotNull())
+    ).select(*keys, "kv.attr", "kv.value")
     counted = long.groupBy(*keys, "attr", "value").agg(F.count(F.lit(1)).alias("n"))
-    rank = F.struct(-F.col("n"), F.length("value"), F.col("value"))
+    rank = F.struct(F.col("value").isNull(), -F.col("n"), F.length("value"), F.col("value"))
     chosen = counted.groupBy(*keys, "attr").agg(
-        F.min_by("value", rank).alias("choice"), F.count(F.lit(1)).alias("n_values")
+        F.min_by("value", rank).alias("choice"), F.count("value").alias("n_values")
     )
     return chosen.groupBy(*keys).agg(
         *[F.max(F.when(F.col("attr") == a, F.col("choice"))).alias(a) for a in names],
@@ -85,20 +82,12 @@ def file_choices(normalized: DataFrame) -> DataFrame:
     attrs["registered_on"] = F.col("registered_on").cast("string")
     attrs["child_id"] = F.col("child_id").cast("string")
     chosen = modal_values(rows, ["consumer_id", "file_date"], attrs)
-    per_file = chosen.select(
+    return chosen.select(
         "consumer_id",
         "file_date",
         *PROFILE_TEXT,
         F.col("registered_on").cast("date").alias("registered_on"),
-        F.coalesce(F.col("n_child_id"), F.lit(0)).alias("n_children"),
-    )
-    # Files where a consumer has rows but every attribute is NULL still count as seen.
-    seen = rows.select("consumer_id", "file_date").distinct()
-    return seen.join(per_file, ["consumer_id", "file_date"], "left").select(
-        "consumer_id",
-        "file_date",
-        *PROFILE_ATTRS,
-        F.coalesce(F.col("n_children"), F.lit(0)).cast("bigint").alias("n_children"),
+        F.col("n_child_id").alias("n_children"),
     )
 
 
@@ -249,42 +238,54 @@ def household_links(normalized: DataFrame, consumers: DataFrame) -> DataFrame:
     )
 
 
-def name_key(name):
-    """Spelling-tolerant key of a cleaned name: accents removed, letters only, lower case,
-    words sorted so that given and family name order does not matter."""
-    from martforge.functions.text import strip_accents
+def name_words(name: Column) -> Column:
+    """The words of a cleaned name in lower case, of letters of any script, without accents."""
+    letters = F.lower(F.regexp_replace(strip_accents(name), r"[^\p{L}\p{M} ]", ""))
+    return F.filter(F.split(letters, " +"), lambda word: word != "")
+
+
+def spelling_key(words: Column) -> Column:
+    """A key that common misspellings share: no vowels after a word's first letter, no double letters, any word order."""
 
-    letters = F.lower(F.regexp_replace(strip_accents(name), r"[^A-Za-z ]", ""))
-    words = F.array_sort(F.split(F.trim(letters), " +"))
-    return F.array_join(words, " ")
+    def skeleton(word: Column) -> Column:
+        rest = F.regexp_replace(word.substr(F.lit(2), F.length(word)), "[aeiouyhw]", "")
+        return F.regexp_replace(F.concat(F.left(word, F.lit(1)), rest), r"(.)\1+", "$1")
+
+    return F.array_join(F.array_sort(F.transform(words, skeleton)), " ")
 
 
 def duplicate_candidates(normalized: DataFrame) -> DataFrame:
     """Registrations that are probably one person under several consumer ids.
 
-    Consumers are blocked on a name key that ignores case, spacing, accents and word
-    order. Within a block, ids that also share an e-mail or a registration date are
-    grouped; the group is named by its smallest id. No pairs are emitted, so a common name
-    never produces a quadratic number of rows.
+    Consumers meet if they share a spelling key and an e-mail or a registration date. Each is
+    compared with the smallest id there, so a common name gives no pairs of all its bearers,
+    and linked if their names differ in one letter, or one more for every ten letters. Groups
+    are the connected components, named by their smallest id.
     """
-    base = normalized.where(F.col("consumer_id").isNotNull() & F.col("consumer_name").isNotNull()).select(
-        "consumer_id", name_key(F.col("consumer_name")).alias("name_key"), "email", "registered_on"
-    )
-    by_email = base.where(F.col("email").isNotNull()).groupBy("name_key", "email").agg(
-        F.min("consumer_id").alias("group_id"), F.count_distinct("consumer_id").alias("n_ids")
-    )
-    by_date = base.where(F.col("registered_on").isNotNull()).groupBy("name_key", "registered_on").agg(
-        F.min("consumer_id").alias("group_id"), F.count_distinct("consumer_id").alias("n_ids")
-    )
-    email_hits = base.join(by_email.where(F.col("n_ids") > 1), ["name_key", "email"]).select(
-        "consumer_id", "name_key", "group_id", F.lit("email").alias("evidence")
-    )
-    date_hits = base.join(by_date.where(F.col("n_ids") > 1), ["name_key", "registered_on"]).select(
-        "consumer_id", "name_key", "group_id", F.lit("registered_on").alias("evidence")
+    people = normalized.where(F.col("consumer_id").isNotNull() & F.col("consumer_name").isNotNull()).select(
+        "consumer_id", "consumer_name", "email", "registered_on"
+    ).distinct().withColumn("words", name_words(F.col("consumer_name"))).where(F.size("words") > 0)
+    people = cut_lineage(people.select(
+        "consumer_id", "email", "registered_on",
+        F.array_join(F.array_sort("words"), " ").alias("name_key"), spelling_key(F.col("words")).alias("spelling"),
+    ))
+
+    def linked_by(evidence: str) -> DataFrame:
+        first = people.where(F.col(evidence).isNotNull()).groupBy("spelling", evidence).agg(
+            F.min(F.struct("consumer_id", "name_key")).alias("first")
+        )
+        allowed = 1 + F.floor(F.length("name_key") / 10)
+        return people.join(first, ["spelling", evidence]).where(
+            (F.col("consumer_id") != F.col("first.consumer_id"))
+            & (F.levenshtein("name_key", "first.name_key") <= allowed)
+        ).select("consumer_id", F.col("first.consumer_id").alias("first_id"), F.lit(evidence).alias("evidence"))
+
+    links = cut_lineage(linked_by("email").unionByName(linked_by("registered_on")).distinct())
+    groups = connected_components(links.select("consumer_id", "first_id")).toDF("consumer_id", "match_group")
+    reasons = links.select(F.explode(F.array("consumer_id", "first_id")).alias("consumer_id"), "evidence").groupBy(
+        "consumer_id"
+    ).agg(F.array_sort(F.collect_set("evidence")).alias("evidence"))
+    names = people.groupBy("consumer_id").agg(F.min("name_key").alias("name_key"))
+    return groups.join(names, "consumer_id").join(reasons, "consumer_id").select(
+        "consumer_id", "match_group", "name_key", "evidence"
     )
-    hits = email_hits.unionByName(date_hits)
-    return hits.groupBy("consumer_id").agg(
-        F.min("group_id").alias("match_group"),
-        F.first("name_key").alias("name_key"),
-        F.array_sort(F.collect_set("evidence")).alias("evidence"),
-    ).select("consumer_id", "match_group", "name_key", "evidence")

@@ -26,6 +26,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="martforge-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s (single machine only)", local)
     sc.setCheckpointDir(local)

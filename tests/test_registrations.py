@@ -73,3 +73,25 @@ def test_households_follow_links_through_others(spark):
     got = {r.consumer_id: (r.household_id, r.household_size)
            for r in registrations.household_links(normalized, registrations.latest_profile(normalized)).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1)}
+
+
+def test_duplicates_are_found_across_spellings_and_scripts_but_not_between_strangers(spark):
+    # People made up for the test.
+    day, other = dt.date(2024, 1, 1), dt.date(2024, 2, 2)
+    people = [
+        (1, "Ann Lee", "a@x.ie", day),
+        (2, "Anne Lee", "a@x.ie", other),
+        (3, "Lee, Ann", None, other),
+        (4, "Иван Петров", None, day),
+        (5, "李 小龙", None, day),
+        (6, "Петров Иван", None, day),
+        (7, "Ann Li", "a@x.ie", day),
+        (8, "Zoë Byrne", "z@x.ie", None),
+        (9, "Zoe Byrne", "z@x.ie", None),
+        (10, "...", "z@x.ie", day),
+        (11, None, "a@x.ie", day),
+    ]
+    schema = "consumer_id bigint, consumer_name string, email string, registered_on date"
+    got = registrations.duplicate_candidates(spark.createDataFrame(people, schema)).collect()
+    assert {(r.consumer_id, r.match_group) for r in got} == {(1, 1), (2, 1), (3, 1), (4, 4), (6, 4), (8, 8), (9, 8)}
+    assert {r.consumer_id: r.evidence for r in got}[2] == ["email", "registered_on"]
