@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.text import date_in_name, parse_txn_day, strip
@@ -126,3 +126,61 @@ def lateness(validated: DataFrame) -> DataFrame:
         F.count(F.when(F.col("lag") > 1, 1)).alias("n_late"),
         F.max("lag").cast("int").alias("max_lag_days"),
     )
+
+
+def restate_closed_months(validated: DataFrame, closing_day: int = 5) -> DataFrame:
+    """What late and corrected transactions changed in each month after its books closed.
+
+    A month closes at the end of ``closing_day`` of the following month, and its closed view
+    holds what the files dated up to then say. One row per month and currency:
+    ``current_cents`` is ``closed_cents``, plus ``late_cents`` of transactions that no file
+    held before the close, plus ``corrected_cents``. Files without a date in their name count
+    in the current view only, as the oldest.
+
+    Each transaction is first reduced to its last line per file date, so the window over a
+    transaction holds at most one row per day with files.
+    """
+    per_file_day = (
+        valid_rows(validated)
+        .groupBy("txn_id", date_in_name(F.col("file_name")).alias("file_date"))
+        .agg(
+            F.max_by(
+                F.struct("txn_date", "amount_cents", "currency"), F.struct("line_no", "file_name")
+            ).alias("v")
+        )
+    )
+    by_day = Window.partitionBy("txn_id").orderBy(F.col("file_date").asc_nulls_first())
+    month = F.trunc("v.txn_date", "month")
+    next_month = F.add_months(month, 1)
+    versions = per_file_day.select(
+        month.alias("month"),
+        F.col("v.currency").alias("currency"),
+        F.coalesce("v.amount_cents", F.lit(0)).alias("cents"),
+        "file_date",
+        F.least(F.date_add(next_month, closing_day - 1), F.last_day(next_month)).alias("close"),
+        F.lead("file_date").over(by_day).alias("replaced_on"),
+        F.min("file_date").over(Window.partitionBy("txn_id")).alias("first_on"),
+    )
+    current = F.col("replaced_on").isNull()
+    closed = _ok(F.col("file_date") <= F.col("close")) & (current | (F.col("replaced_on") > F.col("close")))
+    late = current & ~_ok(F.col("first_on") <= F.col("close"))
+
+    def cents(which: Column) -> Column:
+        return F.sum(F.when(which, F.col("cents")).otherwise(0)).cast("bigint")
+
+    return (
+        versions.select("*", current.alias("current"), closed.alias("closed"), late.alias("late"))
+        .where("current OR closed")
+        .groupBy("month", "currency")
+        .agg(
+            cents(F.col("closed")).alias("closed_cents"),
+            F.count(F.when(F.col("late"), 1)).alias("n_late"),
+            cents(F.col("late")).alias("late_cents"),
+            cents(F.col("current")).alias("current_cents"),
+        )
+        .select(
+            "month", "currency", "closed_cents", "n_late", "late_cents",
+            (F.col("current_cents") - F.col("closed_cents") - F.col("late_cents")).alias("corrected_cents"),
+            "current_cents",
+        )
+    )

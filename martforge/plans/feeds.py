@@ -54,6 +54,10 @@ def late_online_txn_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return online_feed.lateness(online_feed.validate(Tables(spark, root).online_txn_lines))
 
 
+def restate_closed_months_from_tables(spark: SparkSession, root: str, closing_day: int = 5) -> DataFrame:
+    return online_feed.restate_closed_months(online_feed.validate(Tables(spark, root).online_txn_lines), closing_day)
+
+
 def normalize_consumer_text_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return registrations.normalize(Tables(spark, root).consumer_feed)
 
