@@ -254,13 +254,45 @@ def spelling_key(words: Column) -> Column:
     return F.array_join(F.array_sort(F.transform(words, skeleton)), " ")
 
 
-def duplicate_candidates(normalized: DataFrame) -> DataFrame:
+def close_spelling(name: str, other: str) -> Column:
+    """Whether two names differ in one letter at most, or one more for every ten letters."""
+    return F.levenshtein(name, other) <= 1 + F.floor(F.length(name) / 10)
+
+
+def links_by_email(people: DataFrame, most_names: int) -> DataFrame:
+    """Consumers whose names are spelled alike under one e-mail, each linked to the name's smallest id.
+
+    An e-mail that more than `most_names` different names use stands for having none, as tills
+    enter it, and is no evidence. That also bounds the pairs of names compared for an e-mail.
+    """
+    names = people.where(F.col("email").isNotNull()).groupBy("email", "name_key").agg(
+        F.min("consumer_id").alias("first_id")
+    )
+    personal = names.groupBy("email").agg(F.count(F.lit(1)).alias("n_names")).where(F.col("n_names") <= most_names)
+    names = cut_lineage(names.join(personal.select("email"), "email"))
+    same = people.join(names, ["email", "name_key"]).select("consumer_id", "first_id")
+    others = names.select("email", F.col("name_key").alias("other_key"), F.col("first_id").alias("consumer_id"))
+    alike = names.join(others, "email").where(
+        (F.col("name_key") < F.col("other_key")) & close_spelling("name_key", "other_key")
+    )
+    return same.unionByName(alike.select("consumer_id", "first_id")).where("consumer_id != first_id")
+
+
+def links_by_registration(people: DataFrame) -> DataFrame:
+    """Consumers who share a spelling key and a registration date, each linked to the smallest id there."""
+    first = people.where(F.col("registered_on").isNotNull()).groupBy("spelling", "registered_on").agg(
+        F.min(F.struct("consumer_id", "name_key")).alias("first")
+    )
+    return people.join(first, ["spelling", "registered_on"]).where(
+        (F.col("consumer_id") != F.col("first.consumer_id")) & close_spelling("name_key", "first.name_key")
+    ).select("consumer_id", F.col("first.consumer_id").alias("first_id"))
+
+
+def duplicate_candidates(normalized: DataFrame, most_names: int = 20) -> DataFrame:
     """Registrations that are probably one person under several consumer ids.
 
-    Consumers meet if they share a spelling key and an e-mail or a registration date. Each is
-    compared with the smallest id there, so a common name gives no pairs of all its bearers,
-    and linked if their names differ in one letter, or one more for every ten letters. Groups
-    are the connected components, named by their smallest id.
+    Names must be spelled alike, and an e-mail or a registration date must be the same. Groups
+    are the connected components of such links, named by their smallest id.
     """
     people = normalized.where(F.col("consumer_id").isNotNull() & F.col("consumer_name").isNotNull()).select(
         "consumer_id", "consumer_name", "email", "registered_on"
@@ -269,18 +301,9 @@ def duplicate_candidates(normalized: DataFrame) -> DataFrame:
         "consumer_id", "email", "registered_on",
         F.array_join(F.array_sort("words"), " ").alias("name_key"), spelling_key(F.col("words")).alias("spelling"),
     ))
-
-    def linked_by(evidence: str) -> DataFrame:
-        first = people.where(F.col(evidence).isNotNull()).groupBy("spelling", evidence).agg(
-            F.min(F.struct("consumer_id", "name_key")).alias("first")
-        )
-        allowed = 1 + F.floor(F.length("name_key") / 10)
-        return people.join(first, ["spelling", evidence]).where(
-            (F.col("consumer_id") != F.col("first.consumer_id"))
-            & (F.levenshtein("name_key", "first.name_key") <= allowed)
-        ).select("consumer_id", F.col("first.consumer_id").alias("first_id"), F.lit(evidence).alias("evidence"))
-
-    links = cut_lineage(linked_by("email").unionByName(linked_by("registered_on")).distinct())
+    by_email = links_by_email(people, most_names).withColumn("evidence", F.lit("email"))
+    by_day = links_by_registration(people).withColumn("evidence", F.lit("registered_on"))
+    links = cut_lineage(by_email.unionByName(by_day).distinct())
     groups = connected_components(links.select("consumer_id", "first_id")).toDF("consumer_id", "match_group")
     reasons = links.select(F.explode(F.array("consumer_id", "first_id")).alias("consumer_id"), "evidence").groupBy(
         "consumer_id"
