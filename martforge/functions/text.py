@@ -73,8 +73,8 @@ def parse_txn_day(c: Column) -> Column:
 
 
 def date_in_name(c: Column) -> Column:
-    """The first yyyyMMdd group in a file name, as a date."""
-    digits = F.regexp_extract(c, r"([0-9]{8})", 1)
+    """The first yyyyMMdd group in a file name, as a date; the folders before it don't count."""
+    digits = F.regexp_extract(F.substring_index(c, "/", -1), r"([0-9]{8})", 1)
     return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 

@@ -52,6 +52,18 @@ def stage_and_build(spark: SparkSession, t: Tables, mart: Mart, names: list[str]
     return star_schema.build_star_schema(spark, targets, mart, load_date)
 
 
+def build_configured_mart(spark: SparkSession, feed_sources: DataFrame, mart_targets: DataFrame, mart: Mart,
+                          load_date=DEFAULT_LOAD_DATE, jdbc_options: dict[str, dict] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Stage every enabled source from where its configuration says, then build every target.
+
+    `jdbc_options` holds logins by source name. Returns the outcomes of the sources and targets.
+    """
+    sources = staging.configured_sources(feed_sources)
+    staged = staging.stage_sources(spark, sources, {}, mart.staging_root, mart.audit, load_date, jdbc_options=jdbc_options)
+    targets = star_schema.configured_targets(mart_targets)
+    return staged, star_schema.build_star_schema(spark, targets, mart, load_date)
+
+
 def full_build(spark: SparkSession, root: str, load_date=DEFAULT_LOAD_DATE) -> tuple[Tables, Mart, DataFrame]:
     t = Tables(spark, root)
     mart = new_mart(spark, "star")

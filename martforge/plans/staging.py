@@ -11,6 +11,7 @@ remaining sources still run.
 from __future__ import annotations
 
 import logging
+import re
 import time
 import traceback
 import uuid
@@ -55,10 +56,10 @@ def configured_sources(feed_sources: DataFrame, enabled_only: bool = True) -> li
     return [s for s in out if s.enabled] if enabled_only else out
 
 
-def online_rows(lines: DataFrame) -> DataFrame:
+def online_rows(lines: DataFrame, delimiter: str = "|", has_header: bool = True) -> DataFrame:
     """Parsed drop-folder rows as staged: the field texts plus raw and header field counts,
     kept so that validation can later run from staging."""
-    return parse_lines(lines, keep_raw=True).drop("line")
+    return parse_lines(lines, keep_raw=True, delimiter=delimiter, has_header=has_header).drop("line")
 
 
 def kind_reader(spark: SparkSession, source: FeedSource, jdbc_options: dict | None = None, n_ranges: int = 8) -> Reader:
@@ -67,7 +68,9 @@ def kind_reader(spark: SparkSession, source: FeedSource, jdbc_options: dict | No
     from martforge.sources.jdbc import read_ranges
 
     if source.kind == "remote_csv":
-        return lambda: online_rows(read_lines(spark, source.location, source.object_name))
+        return lambda: online_rows(
+            read_lines(spark, source.location, source.object_name), source.delimiter, source.has_header
+        )
     if source.kind == "object_csv":
         path = f"{source.location.rstrip('/')}/{source.object_name}"
         return lambda: read_pipe_csv(spark, path, delimiter=source.delimiter, has_header=source.has_header)
@@ -92,7 +95,17 @@ def _readable(ms: int) -> str:
     return f"{(ms // 3_600_000) % 24}h:{(ms // 60_000) % 60}m:{(ms // 1000) % 60}s"
 
 
-def stage_one(source: FeedSource, reader: Reader, staging_root: str, audit: AuditLog, load_date, job_id: str) -> tuple:
+def error_text(exc: Exception, options: dict | None = None) -> str:
+    """What went wrong, without the login that a database driver may repeat."""
+    text = "".join(traceback.format_exception_only(type(exc), exc)).strip()
+    for name in ("password", "user"):
+        if (options or {}).get(name):
+            text = re.sub(rf"(?<!\w){re.escape(options[name])}(?!\w)", "***", text)
+    return text
+
+
+def stage_one(source: FeedSource, reader: Reader, staging_root: str, audit: AuditLog, load_date, job_id: str,
+              jdbc_options: dict | None = None) -> tuple:
     start_ms = int(time.time() * 1000)
     run_key = iso_run_key(start_ms)
     base = {"run_key": run_key, "job_id": job_id, "source": source.name, "start_ms": start_ms}
@@ -115,7 +128,7 @@ def stage_one(source: FeedSource, reader: Reader, staging_root: str, audit: Audi
         audit.append_events([{**base, "status": SUCCEED}])
         return (source.name, SUCCEED, result.n_records, None)
     except Exception as exc:  # a failing source must not stop the others
-        error = "".join(traceback.format_exception_only(type(exc), exc)).strip()
+        error = error_text(exc, jdbc_options)
         try:
             audit.append_events([{**base, "status": FAILED, "error": error}])
         except Exception:  # the outcome row still tells of the failure
@@ -139,8 +152,9 @@ def stage_sources(spark: SparkSession, sources: list[FeedSource], readers: dict[
     job_id = job_id or spark.sparkContext.applicationId
     outcomes = []
     for src in sources:
-        reader = readers.get(src.name) or partial(_read_by_kind, spark, src, (jdbc_options or {}).get(src.name))
-        outcomes.append(stage_one(src, reader, staging_root, audit, load_date, job_id))
+        options = (jdbc_options or {}).get(src.name)
+        reader = readers.get(src.name) or partial(_read_by_kind, spark, src, options)
+        outcomes.append(stage_one(src, reader, staging_root, audit, load_date, job_id, options))
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
 
 

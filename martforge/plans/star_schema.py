@@ -15,7 +15,6 @@ keys each time a plan runs.
 from __future__ import annotations
 
 import time
-import traceback
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 from martforge.functions.keys import is_wellformed_key, register_uuid_function
 from martforge.functions.stamps import as_date
 from martforge.operators import online_feed, registrations
+from martforge.plans.staging import error_text
 from martforge.sinks.audit_log import FAILED, STARTED, SUCCEED, AuditLog, iso_run_key
 from martforge.sinks.warehouse import ensure_schema, overwrite_table
 from martforge.sources.staged import read_snapshot
@@ -90,12 +90,27 @@ class Target:
 
 @dataclass
 class Mart:
-    """Where a build reads and writes: staging root, warehouse schema, audit log."""
+    """Where a build reads and writes: staging root, warehouse schema, audit log.
+
+    With a ``jdbc_url`` the warehouse is that database, and ``jdbc_options`` hold its login,
+    driver and the like. Its schema must exist. Without one it is the session's catalog.
+    """
 
     staging_root: str
     schema: str = "datamart"
     audit: AuditLog | None = None
     views: dict = field(default_factory=dict)
+    jdbc_url: str | None = None
+    jdbc_options: dict = field(default_factory=dict, repr=False)
+
+    def table(self, spark: SparkSession, name: str) -> DataFrame:
+        """A stored table, as the warehouse holds it."""
+        return read_table(spark, f"{self.schema}.{name.lower()}", self.jdbc_url, self.jdbc_options)
+
+    def replace_table(self, df: DataFrame, name: str) -> None:
+        if self.jdbc_url is None:
+            ensure_schema(df.sparkSession, self.schema)
+        overwrite_table(df, f"{self.schema}.{name.lower()}", jdbc_url=self.jdbc_url, options=self.jdbc_options)
 
 
 def is_dimension(name: str) -> bool:
@@ -161,7 +176,7 @@ def input_views(spark: SparkSession, target: Target, mart: Mart) -> dict[str, Da
     views = {}
     for name in target.inputs:
         if is_dimension(name):
-            df = read_table(spark, f"{mart.schema}.{name}")
+            df = mart.table(spark, name)
         elif name in mart.views:
             df = mart.views[name]()
         else:
@@ -197,8 +212,7 @@ def build_target(spark: SparkSession, target: Target, mart: Mart, load_date) ->
     with bound_views(spark, input_views(spark, target, mart)):
         result = run_sql(spark, target.sql, {"load_date": as_date(load_date).isoformat()})
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        ensure_schema(spark, mart.schema)
-        overwrite_table(result.observe(obs, F.count(F.lit(1)).alias("n")), f"{mart.schema}.{table_short_name(target)}")
+        mart.replace_table(result.observe(obs, F.count(F.lit(1)).alias("n")), table_short_name(target))
         return int(obs.get["n"])
 
 
@@ -257,7 +271,7 @@ def build_star_schema(spark: SparkSession, targets: list[Target], mart: Mart, lo
             if mart.audit:
                 mart.audit.append_events([{**base, "status": SUCCEED}])
         except Exception as exc:
-            error = "".join(traceback.format_exception_only(type(exc), exc)).strip()
+            error = error_text(exc, mart.jdbc_options)
             outcomes.append((t.name, t.list_pos, FAILED, None, error))
             failed = True
             if mart.audit:
@@ -330,6 +344,17 @@ def segment_channel_spend(fact: DataFrame, regis_dim: DataFrame) -> DataFrame:
     )
 
 
+def described_transactions(fact: DataFrame, regis_dim: DataFrame) -> DataFrame:
+    """The fact with the tier and city that its surrogate keys lead to, NULL without one.
+
+    A single join on the key, so Spark can split the rows of a card that very many sales share.
+    """
+    consumers = regis_dim.select("regis_key", "segment", "city")
+    return fact.join(consumers, "regis_key", "left").select(
+        "channel", "txn_id", "consumer_id", "segment", "city", "txn_date", "amount_cents", "txn_status", "n_children"
+    )
+
+
 def merge_registrations(stored_dim: DataFrame, newer_profile: DataFrame, load_date) -> DataFrame:
     """Merge newer consumer profiles into a stored registration dimension.
 

@@ -41,19 +41,24 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return number_lines(located(spark.read.option("lineSep", "\n").text(f"{folder.rstrip('/')}/{pattern}")))
 
 
-def read_pipe_csv(spark: SparkSession, path: str, multi_line: bool = False, delimiter: str = "|",
+def read_pipe_csv(spark: SparkSession, path: str, multi_line: bool = True, delimiter: str = "|",
                   has_header: bool = True) -> DataFrame:
     """Delimited text of one layout; every column is read as text.
 
-    `feed_file` names the file of each row, unless the export has such a column itself.
+    Quoted values may hold delimiters, doubled quotes and spaces; empty ones are NULL. They may
+    also hold line breaks, for which a task reads a whole file. Without `multi_line`, large files
+    are read in several splits and each line is a row. `feed_file` is the path of each row's file,
+    unless the export has such a column itself.
     """
     rows = (
         spark.read.option("sep", delimiter)
         .option("header", str(has_header).lower())
         .option("inferSchema", "false")
         .option("multiLine", str(multi_line).lower())
+        .option("escape", '"')
         .csv(path)
     )
+    rows = rows.select([F.when(F.length(F.col(f"`{name}`")) > 0, F.col(f"`{name}`")).alias(name) for name in rows.columns])
     if "feed_file" in rows.columns:
         return rows
     return rows.withColumn("feed_file", F.input_file_name())

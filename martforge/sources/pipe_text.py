@@ -14,6 +14,8 @@ built-in expressions so it stays in generated code:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,6 @@ from martforge.functions.text import date_in_name
 
 ONLINE_COLUMNS = ["txn_id", "consumer_id", "txn_date", "amount", "currency", "order_ref", "promo_code"]
 
-# One field: any mix of plain characters and quoted runs; a run that never closes ends with the line.
-# Possessive quantifiers keep matching linear on long quoted values.
-FIELD_PATTERN = r'(?<=^|\|)(?:[^"|]++|"[^"]*+(?:"|\z))*+'
 QUOTED_FIELD = r'^"(?:[^"]|"")*+"$'
 
 
@@ -31,9 +30,14 @@ def strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def split_fields(line: Column) -> Column:
-    """Raw fields of a line, quotes still in place."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 0)
+def split_fields(line: Column, delimiter: str = "|") -> Column:
+    """Raw fields of a line, quotes still in place.
+
+    A field is any mix of plain characters and quoted runs; a run that never closes ends with
+    the line. Possessive quantifiers keep matching linear on long quoted values.
+    """
+    bar = re.escape(delimiter)
+    return F.regexp_extract_all(line, F.lit(rf'(?<=^|{bar})(?:[^"{bar}]++|"[^"]*+(?:"|\z))*+'), 0)
 
 
 def _unquote_all(fields: Column) -> Column:
@@ -45,12 +49,12 @@ def _unquote_all(fields: Column) -> Column:
     return F.transform(fields, one)
 
 
-def is_data_line(line_no: Column, text: Column) -> Column:
+def is_data_line(line_no: Column, text: Column, delimiter: str = "|", has_header: bool = True) -> Column:
     return (
-        (line_no > 1)
+        (line_no > int(has_header))
         & (F.length(text) > 0)
         & ~text.startswith("####")
-        & ~text.startswith("TRAILER|")
+        & ~text.startswith(f"TRAILER{delimiter}")
     )
 
 
@@ -60,20 +64,25 @@ def trailer_count(text: Column) -> Column:
     )
 
 
-def parse_lines(lines: DataFrame, columns: list[str] = ONLINE_COLUMNS, keep_raw: bool = False) -> DataFrame:
+def parse_lines(lines: DataFrame, columns: list[str] = ONLINE_COLUMNS, keep_raw: bool = False,
+                delimiter: str = "|", has_header: bool = True) -> DataFrame:
     """Parse ``(file_name, line_no, line)`` into one row of named string columns per data line.
 
     With ``keep_raw`` the result also carries ``n_fields`` (raw field count), ``n_header``
     (header field count) and the ``line`` text, which validation and quarantine need.
+    Files without a header hold the columns in the given order, from line 1 on.
     """
     text = lines.select("file_name", "line_no", strip_cr(F.col("line")).alias("text"))
-    headers = text.where(F.col("line_no") == 1).select(
-        "file_name", _unquote_all(split_fields(F.col("text"))).alias("header_fields")
+    data = text.where(is_data_line(F.col("line_no"), F.col("text"), delimiter, has_header)).select(
+        "file_name", "line_no", "text", split_fields(F.col("text"), delimiter).alias("raw_fields")
     )
-    data = text.where(is_data_line(F.col("line_no"), F.col("text"))).select(
-        "file_name", "line_no", "text", split_fields(F.col("text")).alias("raw_fields")
-    )
-    joined = data.join(headers, "file_name", "left")
+    if has_header:
+        headers = text.where(F.col("line_no") == 1).select(
+            "file_name", _unquote_all(split_fields(F.col("text"), delimiter)).alias("header_fields")
+        )
+        joined = data.join(headers, "file_name", "left")
+    else:
+        joined = data.withColumn("header_fields", F.array(*map(F.lit, columns)))
     values = _unquote_all(F.col("raw_fields"))
     named = []
     for name in columns:
