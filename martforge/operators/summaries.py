@@ -1,8 +1,8 @@
 """Approximate and sampled summaries of the store transaction table.
 
 These read the table once and reduce it with mergeable sketches (HyperLogLog++ for
-distinct counts, Greenwald-Khanna summaries for quantiles) or with plain counts combined
-map-side, so their cost is one scan plus a shuffle of per-partition summaries.
+distinct counts, Greenwald-Khanna summaries for quantiles, frequent items for heavy keys), so
+their cost is one scan plus a shuffle of per-partition summaries.
 """
 
 from __future__ import annotations
@@ -35,17 +35,23 @@ def amount_quantiles(store_txn: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def heavy_consumers(store_txn: DataFrame, share: float = 0.01) -> DataFrame:
-    """Consumers holding at least ``share`` of the card transactions, with their counts.
+def heavy_consumers(store_txn: DataFrame, share: float = 0.01, tracked: int = 20_000) -> DataFrame:
+    """Consumers with about `share` of the card transactions or more, with estimated counts.
 
-    One aggregation pass counts rows per consumer with map-side combine; the total N is
-    the sum of those counts, evaluated as a scalar subquery over the same aggregate.
+    One scan fills a frequent-items sketch per task. Groups of sketches are merged first, so the
+    last step reads few of them however many tasks there were. A count is off by at most
+    3.5 / `tracked` of all rows; consumers up to a twentieth below `share` may be listed.
     """
-    counts = store_txn.where(F.col("consumer_id").isNotNull()).groupBy("consumer_id").agg(
-        F.count(F.lit(1)).alias("est_rows")
+    cards = store_txn.where(F.col("consumer_id").isNotNull())
+    partial = cards.groupBy((F.spark_partition_id() % 64).alias("lot")).agg(
+        F.expr(f"approx_top_k_accumulate(consumer_id, {tracked})").alias("sketch"), F.count(F.lit(1)).alias("n")
     )
-    total = counts.select(F.sum("est_rows")).scalar()
-    return counts.where(F.col("est_rows") >= F.lit(share) * total)
+    # Grouped by a constant, because no sketches at all can't be combined.
+    whole = partial.groupBy(F.lit(True)).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n"))
+    listed = int(2 / share)
+    return whole.selectExpr(f"inline(approx_top_k_estimate(sketch, {listed}))", "n").where(
+        F.col("count") >= 0.95 * share * F.col("n")
+    ).select(F.col("item").alias("consumer_id"), F.col("count").alias("est_rows"))
 
 
 def bernoulli_sample(df: DataFrame, key: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:

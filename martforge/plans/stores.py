@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martforge.functions.timefmt import utc_date
 from martforge.operators import summaries
 from martforge.tables import Tables
+from martforge.workspace import broadcast_if_small
 
 
 def _cents():
@@ -51,7 +52,7 @@ def amount_outliers(store_txn: DataFrame, k: float = 4.0) -> DataFrame:
         F.avg(F.col("amount").cast("double")).alias("mu"),
         F.stddev_pop(F.col("amount").cast("double")).alias("sigma"),
     )
-    joined = done.select("app_transaction_id", "store_code", "amount").join(stats, "store_code")
+    joined = done.select("app_transaction_id", "store_code", "amount").join(broadcast_if_small(stats), "store_code")
     dev = F.col("amount").cast("double") - F.col("mu")
     return joined.where((F.col("sigma") > 0) & (F.abs(dev) > F.lit(k) * F.col("sigma"))).select(
         "app_transaction_id", "store_code", "amount", (dev / F.col("sigma")).alias("z")

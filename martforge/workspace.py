@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +40,12 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/martforge/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def broadcast_if_small(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
+    """Compute a table of short rows once, and have joins broadcast it if it has few rows."""
+    df = cut_lineage(df)
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize a DataFrame in the shared checkpoint folder.
 

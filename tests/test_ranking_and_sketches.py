@@ -61,3 +61,15 @@ def test_sample_is_reproducible_and_within_tolerance(spark, root):
     kept = {r.store_code: r["count"] for r in a.groupBy("store_code").count().collect()}
     for s, total in n.items():
         assert abs(kept.get(s, 0) - total * 0.05) <= 4 * math.sqrt(total * 0.05 * 0.95) + 1
+
+
+def test_heavy_consumers_are_found_with_close_counts(spark):
+    # One card has a tenth of 200,000 made-up rows, one 1.2 %, one 0.5 %; the others occur once or twice.
+    card = "CASE WHEN id % 10 = 0 THEN 500 WHEN id % 1000 < 14 THEN 501 WHEN id % 1000 BETWEEN 20 AND 25 THEN 502 ELSE id END"
+    rows = spark.range(200_000, numPartitions=7).selectExpr(f"{card} AS consumer_id").union(
+        spark.range(50_000).selectExpr("CAST(NULL AS BIGINT)")
+    )
+    got = {r.consumer_id: r.est_rows for r in summaries.heavy_consumers(rows).collect()}
+    assert set(got) == {500, 501}
+    assert abs(got[500] - 20_000) <= 200 and abs(got[501] - 2_400) <= 200
+    assert summaries.heavy_consumers(rows.limit(0)).count() == 0
