@@ -23,13 +23,12 @@ _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
 _PLAIN[48:58] = 48
-_NONE = np.uint64(2**64 - 1)
 
 _STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _SCHEMA = (
     "row bigint, doc_id bigint, source string, "
     + ", ".join(f"{name} bigint" for name in _STATISTICS)
-    + ", lines array<struct<line: bigint, others: bigint, words: bigint>>"
+    + ", page bigint, lines array<struct<line: bigint, words: bigint>>"
 )
 
 
@@ -78,11 +77,9 @@ def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.add.reduceat(sizes, new) if len(new) else sizes
         text, lines = text[new], lines[new]
         bounds = np.searchsorted(text, np.arange(len(words.counts) + 1))
-        # What else the text holds is summed up by the smallest hash among its other lines.
-        padded = np.append(lines, [_NONE, _NONE])
-        smallest = np.where(np.diff(bounds) > 0, padded[bounds[:-1]], _NONE)
-        second = np.where(np.diff(bounds) > 1, padded[bounds[:-1] + 1], _NONE)
-        others = np.where(lines == smallest[text], second[text], smallest[text])
+        # Texts with the same set of lines are one page; the sum of the hashes stands for the set.
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(lines, dtype=np.uint64)))
+        pages = sums[bounds[1:]] - sums[bounds[:-1]]
 
         characters = (batch.data & 0xC0) != 0x80
         in_word = np.zeros(len(batch.data) + 1, dtype=np.int8)
@@ -96,8 +93,7 @@ def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "n_repeat_words": _repeated_words(words, hashes),
         }
         entries = pa.StructArray.from_arrays(
-            [pa.array(lines.view(np.int64)), pa.array(others.view(np.int64)), pa.array(sizes.astype(np.int64))],
-            names=["line", "others", "words"],
+            [pa.array(lines.view(np.int64)), pa.array(sizes.astype(np.int64))], names=["line", "words"]
         )
         yield pa.RecordBatch.from_arrays(
             [
@@ -105,9 +101,10 @@ def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 part["doc_id"],
                 part["source"],
                 *[pa.array(counts[name].astype(np.int64)) for name in _STATISTICS],
+                pa.array(pages.view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), entries),
             ],
-            names=["row", "doc_id", "source", *_STATISTICS, "lines"],
+            names=["row", "doc_id", "source", *_STATISTICS, "page", "lines"],
         )
 
 
@@ -125,8 +122,8 @@ def judge_documents(
     counts with fewer than `min_words` words, or with more than `max_repeated_percent` of
     its words in repeated three-word runs. A line is boilerplate when at least
     `line_documents` different documents of the host (`source`) hold it, and more than
-    `line_share` of the host's documents. Documents whose remaining text is the same count
-    once, so copies of a page don't make its own text boilerplate. A document with less than
+    `line_share` of the host's different documents. Documents with the same set of lines count
+    once in both, so copies of a page don't make its own text boilerplate. A document with less than
     `min_left_share` of its words outside boilerplate is depleted.
 
     Returns one row for each input row: `doc_id`, the counts, `base_failed`,
@@ -138,10 +135,10 @@ def judge_documents(
     ).mapInArrow(measure, _SCHEMA)
     measured = cut_lineage(measured)
     host = F.coalesce("source", F.lit("")).alias("host")
-    found = measured.select("row", host, F.inline("lines"))
-    hosts = measured.groupBy(host).agg(F.count(F.lit(1)).alias("host_documents"))
+    found = measured.select("row", host, "page", F.inline("lines"))
+    hosts = measured.select(host, "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
     boilerplate = (
-        found.select("host", "line", "others")
+        found.select("host", "line", "page")
         .distinct()
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("n_documents"))
@@ -154,7 +151,7 @@ def judge_documents(
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     left = F.col("n_words") - F.col("boilerplate_words")
     return (
-        measured.drop("lines", "source")
+        measured.drop("page", "lines", "source")
         .join(removed, "row", "left")
         .fillna(0, ["boilerplate_words"])
         .withColumn("base_failed", failed)

@@ -51,6 +51,16 @@ def test_documents_of_boilerplate_are_depleted_but_copies_are_not(spark):
     assert [i for i, row in got.items() if not row.kept] == [100]
 
 
+def test_pages_that_share_a_whole_menu_are_depleted(spark):
+    menu = [" ".join(f"{a}{b}" for b in "abcdefgh") for a in "klmnopqrstuvwxyzabcd"]
+    name = lambda i: "own" + "".join("abcdefghij"[int(digit)] for digit in str(i))
+    rows = [(i, "\n".join([*menu, name(i)]), "site") for i in range(300)]
+    # Copies of one article outnumber the pages, and still count as one document.
+    rows += [(1000 + i, "\n".join(" ".join(f"{a}{b}x" for b in "abcdefgh") for a in "ghijklmnop"), "site") for i in range(3000)]
+    got = by_id(quality.judge_documents(spark.createDataFrame(rows, "doc_id int, text string, source string")))
+    assert {i for i, row in got.items() if not row.kept} == set(range(300))
+
+
 def test_links_match_the_similarity_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE", 4)
     base = [f"w{i}" for i in range(60)]
