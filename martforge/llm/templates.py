@@ -54,32 +54,54 @@ def _templates(codes: np.ndarray, weights: np.ndarray, min_same: float) -> np.nd
     """Number of the template of each line; all lines of a leaf have equally many words.
 
     The most frequent line left starts a template and takes all lines that share at least
-    `min_same` of its words. A crowded leaf is parsed in parts, and then the first lines of
-    the parts' templates among themselves.
+    `min_same` of its words. In a crowded leaf it is compared only with lines that can.
     """
-    if len(codes) > LEAF_LINES:
-        order = np.lexsort(codes.T[::-1])
-        number, heads = np.empty(len(codes), dtype=np.int64), []
-        for start in range(0, len(codes), LEAF_LINES):
-            part = order[start : start + LEAF_LINES]
-            own = _templates(codes[part], weights[part], min_same)
-            number[part] = own + len(heads)
-            heads += list(part[np.unique(own, return_index=True)[1]])
-        if len(heads) > 0.9 * len(codes):  # the parts have little in common, so nothing recurs
-            return number
-        sums = np.bincount(number, weights=weights)
-        return _templates(codes[heads], sums, min_same)[number]
+    n_words = codes.shape[1]
+    needed = int(np.argmax(np.arange(n_words + 1) / n_words >= min_same))
+    if needed <= LEADING:  # the leading words are the same in the whole leaf
+        return np.zeros(len(codes), dtype=np.int64)
     number = np.full(len(codes), -1, dtype=np.int64)
     left = np.argsort(-weights, kind="stable")
     count = 0
+    if len(codes) > LEAF_LINES:
+        return _crowded_templates(codes, left, needed)
     while len(left):
-        same = (codes[left] == codes[left[0]]).mean(axis=1) >= min_same
+        same = (codes[left] == codes[left[0]]).sum(axis=1) >= needed
         number[left[same]] = count
         left = left[~same]
         count += 1
     return number
 
 
+def _crowded_templates(codes: np.ndarray, order: np.ndarray, needed: int) -> np.ndarray:
+    """The same templates as by comparing each first line with all lines left.
+
+    The words after the leading ones are cut into one section more than words may differ, so
+    two lines of a template have at least one section in common.
+    """
+    n_words = codes.shape[1]
+    sections = []
+    for places in np.array_split(np.arange(LEADING, n_words), n_words - needed + 1):
+        key = np.zeros(len(codes), dtype=np.uint64)
+        for place in places:
+            key = mix(key + codes[:, place] + np.uint64(1))
+        members = np.argsort(key, kind="stable")
+        bounds = runs_of(key[members])
+        run = np.empty(len(codes), dtype=np.int64)
+        run[members] = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        sections.append((members, bounds, run))
+    alone = np.all([np.diff(bounds)[run] == 1 for _, bounds, run in sections], axis=0)
+    number = np.where(alone, np.cumsum(alone) - 1, -1)
+    count = int(alone.sum())
+    for first in order[~alone[order]].tolist():
+        if number[first] < 0:
+            near = np.concatenate([members[bounds[run[first]] : bounds[run[first] + 1]] for members, bounds, run in sections])
+            near = near[number[near] < 0]
+            number[near[(codes[near] == codes[first]).sum(axis=1) >= needed]] = count
+            count += 1
+    return number
+
+
 def drop_recurring_lines(
     documents: DataFrame, min_documents: int = 10, min_words: int = 5, min_same: float = 0.7, texts: bool = False
 ) -> DataFrame:

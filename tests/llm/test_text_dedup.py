@@ -85,6 +85,23 @@ def test_lines_with_variable_fields_stay_only_where_they_came_first(spark, block
     assert got[50].kept_text == got[51].kept_text == "" and got[52].kept_text == own[3]
 
 
+def test_crowded_leaves_have_the_same_templates(monkeypatch):
+    chance = np.random.default_rng(5)
+    for n_words in (5, 6, 10, 17):
+        codes = chance.integers(0, 6, (600, n_words)).astype(np.uint16)
+        codes[:, : templates.LEADING] = 1
+        # One template whose fourth word is always another.
+        codes[:200, 3:] = 9
+        codes[:200, 3] = np.arange(100, 300)
+        weights = chance.integers(1, 9, 600)
+        monkeypatch.setattr(templates, "LEAF_LINES", 1000)
+        whole = templates._templates(codes, weights, 0.7)
+        monkeypatch.setattr(templates, "LEAF_LINES", 20)
+        crowded = templates._templates(codes, weights, 0.7)
+        assert len(set(zip(whole, crowded))) == len(set(whole)) == len(set(crowded))
+        assert len(set(crowded[:200])) == 1
+
+
 def test_empty_tables_give_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for operator in (passages.remove_repeated_passages, substrings.remove_repeated_substrings, templates.drop_recurring_lines):
