@@ -22,7 +22,7 @@ LEADING = 3
 LEAF_LINES = 2000
 
 _LINE = np.dtype([("leaf", "<u8"), ("line", "<u8"), ("first_id", "<i8"), ("documents", "<i4"), ("words", "<i4")])
-_LINES = "bucket bigint, block bigint, lines binary, codes binary"
+_LINES = "bucket bigint, block bigint, lines binary, codes binary, holders binary"
 _REPLY = np.dtype([("line", "<u8"), ("first_id", "<i8")])
 _REPLIES = "block bigint, recurring binary"
 
@@ -102,6 +102,14 @@ def _crowded_templates(codes: np.ndarray, order: np.ndarray, needed: int) -> np.
     return number
 
 
+def _distinct(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """How many different values each group has; groups are numbered from 0."""
+    order = np.lexsort((values, groups))
+    groups, values = groups[order], values[order]
+    new = np.concatenate(([True], (groups[1:] != groups[:-1]) | (values[1:] != values[:-1])))
+    return np.bincount(groups[new])
+
+
 def drop_recurring_lines(
     documents: DataFrame, min_documents: int = 10, min_words: int = 5, min_same: float = 0.7, texts: bool = False
 ) -> DataFrame:
@@ -109,7 +117,7 @@ def drop_recurring_lines(
 
     Takes `doc_id, text`; other columns are ignored. Words are separated by spaces or the
     controls 9 to 13. Lines of fewer than `min_words` words are too short to show a template
-    and stay. A template's documents are counted once for each of its different lines. Its
+    and stay. A document counts once for a template, however many of its lines it has. The
     lines stay in the document with the smallest id that has one, so no text is lost entirely.
     Returns for each row `doc_id`, `n_lines` (lines with a word), `n_dropped` and `kept_sha256`
     of the remaining text; with `texts` also that text as `kept_text`. A NULL text has no
@@ -119,21 +127,32 @@ def drop_recurring_lines(
     blocks, n_buckets = in_blocks(documents)
 
     def send_lines(key: tuple, block: pa.Table) -> pa.Table:
-        """Send each different line of the block once, with its first document and their number."""
-        rows, codes = [np.empty(0, _LINE)], [np.empty(0, np.uint16)]
+        """Send each different line of the block once, with its first document and their number.
+
+        Which documents hold it is told for the first `min_documents` of them. A line with more
+        makes its template recur anyway.
+        """
+        rows, codes, holders = [np.empty(0, _LINE)], [np.empty(0, np.uint16)], [np.empty(0, np.uint32)]
+        n_before = 0
         for ids, part in ordered_portions(block):
             lines = _Lines(part, min_words)
             _, once = np.unique(mix(lines.lines + lines.text.astype(np.uint64)), return_index=True)
             once.sort()
-            _, first, counts = np.unique(lines.lines[once], return_index=True, return_counts=True)
+            once = once[np.argsort(lines.lines[once], kind="stable")]
+            bounds = runs_of(lines.lines[once])
+            first, counts = bounds[:-1], np.diff(bounds)
             pick = once[first]
+            holders.append(slices((lines.text[once] + n_before).astype(np.uint32), first, np.minimum(counts, min_documents)))
+            n_before += len(ids)
             found = np.empty(len(pick), dtype=_LINE)
             found["leaf"], found["line"], found["first_id"] = lines.leaves[pick], lines.lines[pick], ids[lines.text[pick]]
             found["documents"], found["words"] = counts, lines.sizes[pick]
             rows.append(found)
             codes.append(slices((lines.words >> np.uint64(48)).astype(np.uint16), lines.first[pick], lines.sizes[pick]))
-        rows, codes = np.concatenate(rows), np.concatenate(codes)
+        rows, codes, holders = np.concatenate(rows), np.concatenate(codes), np.concatenate(holders)
         begins = np.cumsum(rows["words"], dtype=np.int64) - rows["words"]
+        told = np.minimum(rows["documents"], min_documents)
+        told_from = np.cumsum(told, dtype=np.int64) - told
         bucket = (rows["leaf"] % np.uint64(n_buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         bounds = runs_of(bucket[order])
@@ -144,6 +163,7 @@ def drop_recurring_lines(
                 "block": pa.array([key[0].as_py()] * len(cuts), pa.int64()),
                 "lines": binary(*[rows[cut] for cut in cuts]),
                 "codes": binary(*[slices(codes, begins[cut], rows["words"][cut]) for cut in cuts]),
+                "holders": binary(*[slices(holders, told_from[cut], told[cut]) for cut in cuts]),
             }
         )
 
@@ -152,19 +172,30 @@ def drop_recurring_lines(
         cells = bucket["lines"].to_pylist()
         rows, codes = joined(bucket["lines"], _LINE), joined(bucket["codes"], "<u2")
         begins = np.cumsum(rows["words"], dtype=np.int64) - rows["words"]
+        told = np.minimum(rows["documents"], min_documents)
+        told_from = np.cumsum(told, dtype=np.int64) - told
+        # Blocks number their documents each for itself.
+        blocks_ = np.repeat(np.arange(len(cells), dtype=np.uint64), [len(cell) // 4 for cell in bucket["holders"].to_pylist()])
+        holders = (blocks_ << np.uint64(32)) | joined(bucket["holders"], "<u4")
         order = np.lexsort((rows["line"], rows["leaf"]))
-        rows, begins = rows[order], begins[order]
+        rows, begins, told = rows[order], begins[order], told[order]
+        holders = slices(holders, told_from[order], told)
+        told_to = np.concatenate(([0], np.cumsum(told, dtype=np.int64)))
         bounds = runs_of(rows["leaf"])
         enough = np.add.reduceat(rows["documents"], bounds[:-1]) >= min_documents if len(rows) else []
         found = [np.empty(0, _REPLY)]
         for start, end in zip(bounds[:-1][enough], bounds[1:][enough]):
-            same = runs_of(rows["line"][start:end])[:-1]
+            copies = runs_of(rows["line"][start:end])
+            same = copies[:-1]
             leaf = rows[start:end][same]
             documents_ = np.add.reduceat(rows["documents"][start:end], same)
             first_id = np.minimum.reduceat(rows["first_id"][start:end], same)
             words = codes[begins[start:end][same][:, None] + np.arange(leaf["words"][0])]
             number = _templates(words, documents_, min_same)
-            recurring = np.bincount(number, weights=documents_) >= min_documents
+            if np.bincount(number, weights=documents_).max() < min_documents:
+                continue
+            template = np.repeat(np.repeat(number, np.diff(copies)), told[start:end])
+            recurring = _distinct(template, holders[told_to[start] : told_to[end]]) >= min_documents
             earliest = np.full(len(recurring), NO_ID)
             np.minimum.at(earliest, number, first_id)
             hits = recurring[number]

@@ -85,6 +85,14 @@ def test_lines_with_variable_fields_stay_only_where_they_came_first(spark, block
     assert got[50].kept_text == got[51].kept_text == "" and got[52].kept_text == own[3]
 
 
+def test_a_list_in_one_document_is_no_recurring_template(spark, block_bytes):
+    letters = "abcdefghijkl"
+    item = lambda letter: f"Item of the list called {letter} in short"
+    rows = [(1, "\n".join(map(item, letters))), (2, item("z")), *((i, f"{item(i)} x") for i in range(3, 13))]
+    got = by_id(templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id int, text string")))
+    assert {i for i, row in got.items() if row.n_dropped} == set(range(4, 13))
+
+
 def test_crowded_leaves_have_the_same_templates(monkeypatch):
     chance = np.random.default_rng(5)
     for n_words in (5, 6, 10, 17):
