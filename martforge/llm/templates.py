@@ -2,7 +2,7 @@
 
 Lines go down a tree of fixed depth: first by their number of words, then by their leading
 words, with digits masked. In a leaf, lines that agree in most positions form a template;
-the differing positions are its variable fields. Lines of templates that recur in many
+the differing positions are its variable fields. A short line is a template by itself. Lines of templates that recur in many
 documents are boilerplate and stay only where the template occurs first.
 """
 
@@ -28,7 +28,10 @@ _REPLIES = "block bigint, recurring binary"
 
 
 class _Lines:
-    """Lines with at least `min_words` words: place, hash, leaf and 16-bit codes of the words."""
+    """Lines with a word: place, hash, leaf and the hashes of their words.
+
+    A line of fewer than `min_words` words has a leaf of its own, and keeps its digits.
+    """
 
     def __init__(self, texts: list[str | None], min_words: int):
         self.batch = TextBatch(texts)
@@ -38,16 +41,20 @@ class _Lines:
         self.all_starts = np.concatenate(([0], self.all_ends[:-1] + 1))
         first = np.searchsorted(words.starts, self.all_starts)
         last = np.searchsorted(words.starts, self.all_ends)
-        self.index = np.flatnonzero(last - first >= min_words)
+        self.index = np.flatnonzero(last > first)
         self.full = np.bincount(words.text[first[last > first]], minlength=len(texts))
         self.first, self.sizes = first[self.index], (last - first)[self.index]
-        masked = np.where((data >= 48) & (data <= 57), 48, data)
+        long = np.repeat(last - first >= min_words, self.all_ends - self.all_starts + 1)
+        masked = np.where((data >= 48) & (data <= 57) & long, 48, data)
         self.words = run_hash(byte_sums(masked), words.starts, words.ends)
         self.text = words.text[self.first]
         self.lines = run_hash(run_sums(self.words), self.first, self.first + self.sizes)
-        self.leaves = self.sizes.astype(np.uint64)
+        long = self.sizes >= min_words
+        leaves = self.sizes[long].astype(np.uint64)
         for depth in range(LEADING):
-            self.leaves = mix(self.leaves + self.words[self.first + depth])
+            leaves = mix(leaves + self.words[self.first[long] + depth])
+        self.leaves = self.lines.copy()
+        self.leaves[long] = leaves
 
 
 def _templates(codes: np.ndarray, weights: np.ndarray, min_same: float) -> np.ndarray:
@@ -57,6 +64,8 @@ def _templates(codes: np.ndarray, weights: np.ndarray, min_same: float) -> np.nd
     `min_same` of its words. In a crowded leaf it is compared only with lines that can.
     """
     n_words = codes.shape[1]
+    if len(codes) == 1:
+        return np.zeros(1, dtype=np.int64)
     needed = int(np.argmax(np.arange(n_words + 1) / n_words >= min_same))
     if needed <= LEADING:  # the leading words are the same in the whole leaf
         return np.zeros(len(codes), dtype=np.int64)
@@ -116,8 +125,8 @@ def drop_recurring_lines(
     """Drop lines whose template recurs in at least `min_documents` documents.
 
     Takes `doc_id, text`; other columns are ignored. Words are separated by spaces or the
-    controls 9 to 13. Lines of fewer than `min_words` words are too short to show a template
-    and stay. A document counts once for a template, however many of its lines it has. The
+    controls 9 to 13. Lines of fewer than `min_words` words are too short to have variable
+    fields and recur only as a whole. A document counts once for a template, however many of its lines it has. The
     lines stay in the document with the smallest id that has one, so no text is lost entirely.
     Returns for each row `doc_id`, `n_lines` (lines with a word), `n_dropped` and `kept_sha256`
     of the remaining text; with `texts` also that text as `kept_text`. A NULL text has no

@@ -77,14 +77,22 @@ def test_lines_with_variable_fields_stay_only_where_they_came_first(spark, block
     rows = [(i, f"{text}\nUser u{'abcdefghijkl'[i]} logged in from host h{i * 5} at noon today\nbye", None, "", 0, "") for i, text in enumerate(own)]
     rows += [(50, None, None, "", 0, ""), (51, "", None, "", 0, ""), (52, own[3], None, "", 0, "")]
     lines = templates.drop_recurring_lines(spark.createDataFrame(rows, SCHEMA), min_same=0.6, texts=True)
-    assert all(row.n_dropped == 0 for row in lines.collect())  # the leading words differ, so no leaf has them all
+    # The leading words differ, so no leaf has them all; only the short line recurs.
+    assert {row.doc_id: row.n_dropped for row in lines.collect()} == {row[0]: int(0 < row[0] < 12) for row in rows}
     rows = [(row[0], (row[1] or "").replace("User u", "User logged on as u"), *row[2:]) for row in rows]
     got = by_id(templates.drop_recurring_lines(spark.createDataFrame(rows, SCHEMA), texts=True))
     assert got[0].kept_text == rows[0][1] and got[0].n_lines == 3
-    assert all(got[i].kept_text == f"{own[i]}\nbye" and got[i].n_dropped == 1 for i in range(1, 12))
+    assert all(got[i].kept_text == own[i] and got[i].n_dropped == 2 for i in range(1, 12))
     assert got[50].kept_text == got[51].kept_text == "" and got[52].kept_text == own[3]
 
 
+def test_short_lines_recur_as_a_whole(spark, block_bytes):
+    rows = [(i, f"Home\nAbout us\nup to the top\n{i}\nprice {i} EUR") for i in range(10)] + [(20, "Home page\nAbout")]
+    got = by_id(templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id int, text string"), texts=True))
+    assert got[0].kept_text == rows[0][1] and got[20].kept_text == rows[10][1]
+    assert all(got[i].kept_text == f"{i}\nprice {i} EUR" for i in range(1, 10))
+
+
 def test_a_list_in_one_document_is_no_recurring_template(spark, block_bytes):
     letters = "abcdefghijkl"
     item = lambda letter: f"Item of the list called {letter} in short"
