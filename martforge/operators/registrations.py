@@ -259,6 +259,21 @@ def close_spelling(name: str, other: str) -> Column:
     return F.levenshtein(name, other) <= 1 + F.floor(F.length(name) / 10)
 
 
+def links_of_names(people: DataFrame, names: DataFrame, shared: list[str]) -> DataFrame:
+    """Consumers whose names are equal or spelled alike and who have the `shared` columns in common.
+
+    `names` has each different name there with its smallest id. Every consumer is linked to
+    that id, and only the different names are compared in pairs.
+    """
+    names = cut_lineage(names)
+    same = people.join(names, [*shared, "name_key"]).select("consumer_id", "first_id")
+    others = names.select(*shared, F.col("name_key").alias("other_key"), F.col("first_id").alias("consumer_id"))
+    alike = names.join(others, shared).where(
+        (F.col("name_key") < F.col("other_key")) & close_spelling("name_key", "other_key")
+    )
+    return same.unionByName(alike.select("consumer_id", "first_id")).where("consumer_id != first_id")
+
+
 def links_by_email(people: DataFrame, most_names: int) -> DataFrame:
     """Consumers whose names are spelled alike under one e-mail, each linked to the name's smallest id.
 
@@ -269,23 +284,16 @@ def links_by_email(people: DataFrame, most_names: int) -> DataFrame:
         F.min("consumer_id").alias("first_id")
     )
     personal = names.groupBy("email").agg(F.count(F.lit(1)).alias("n_names")).where(F.col("n_names") <= most_names)
-    names = cut_lineage(names.join(personal.select("email"), "email"))
-    same = people.join(names, ["email", "name_key"]).select("consumer_id", "first_id")
-    others = names.select("email", F.col("name_key").alias("other_key"), F.col("first_id").alias("consumer_id"))
-    alike = names.join(others, "email").where(
-        (F.col("name_key") < F.col("other_key")) & close_spelling("name_key", "other_key")
-    )
-    return same.unionByName(alike.select("consumer_id", "first_id")).where("consumer_id != first_id")
+    return links_of_names(people, names.join(personal.select("email"), "email"), ["email"])
 
 
 def links_by_registration(people: DataFrame) -> DataFrame:
-    """Consumers who share a spelling key and a registration date, each linked to the smallest id there."""
-    first = people.where(F.col("registered_on").isNotNull()).groupBy("spelling", "registered_on").agg(
-        F.min(F.struct("consumer_id", "name_key")).alias("first")
+    """Consumers who share a spelling key and a registration date, each linked to the name's smallest id."""
+    shared = ["spelling", "registered_on"]
+    names = people.where(F.col("registered_on").isNotNull()).groupBy(*shared, "name_key").agg(
+        F.min("consumer_id").alias("first_id")
     )
-    return people.join(first, ["spelling", "registered_on"]).where(
-        (F.col("consumer_id") != F.col("first.consumer_id")) & close_spelling("name_key", "first.name_key")
-    ).select("consumer_id", F.col("first.consumer_id").alias("first_id"))
+    return links_of_names(people, names, shared)
 
 
 def duplicate_candidates(normalized: DataFrame, most_names: int = 20) -> DataFrame:

@@ -38,3 +38,12 @@ def test_misheard_letters_match_under_one_email_but_not_under_a_stand_in_for_non
     assert got.count() == 0  # three names share each address
     got = registrations.duplicate_candidates(normalized.where("email = 'i@x.test' OR consumer_id > 11"), most_names=3)
     assert {(r.consumer_id, r.match_group) for r in got.collect()} == {(1, 1), (2, 1)}
+
+
+def test_equal_names_of_one_day_match_whoever_else_registered(spark):
+    # People made up for the test. All names have the same consonants.
+    names = ["Joanne Smith", "Jon Smith", "Jon Smith"]
+    rows = [(i, name, None, DAY[0]) for i, name in enumerate(names, 1)] + [(6, "Jon Smith", None, DAY[1])]
+    normalized = spark.createDataFrame(rows, "consumer_id long, consumer_name string, email string, registered_on date")
+    got = registrations.duplicate_candidates(normalized)
+    assert {(r.consumer_id, r.match_group) for r in got.collect()} == {(2, 2), (3, 2)}
