@@ -30,7 +30,7 @@ from martforge.tables import read_table
 SPACE = "▁"
 MOST_WORDS = 400_000
 DECODED_ROWS = 256
-_ENCODED = "doc_id bigint, ids array<int>, scores array<double>, n_pieces array<int>"
+_ENCODED = "doc_id bigint, ids array<int>, other_ids array<array<int>>, scores array<double>, n_pieces array<int>"
 
 
 class PieceModel:
@@ -234,11 +234,33 @@ def best_segmentations(model: PieceModel, words: tuple[str, ...], n_best: int) -
     return found
 
 
+def _ways(model: PieceModel, word: str, ids: tuple[int, ...], n_best: int) -> list[tuple[float, list[int]]]:
+    """The N best segmentations of a word as score and ids; of equally good ones, `ids` comes first."""
+    found = best_segmentations(model, (word,), n_best)
+    return [(found[0][0], list(ids)), *[way for way in found if way[1] != list(ids)]][:n_best]
+
+
+def _combined(ways: list[list[tuple[float, list[int]]]], n_best: int) -> list[tuple[float, list[list[int]]]]:
+    """The N best choices of one way for each word, best first."""
+    best: list[tuple[float, list[list[int]]]] = [(0.0, [])]
+    for own in ways:
+        both = [(score + more, [*chosen, ids]) for score, chosen in best for more, ids in own]
+        best = sorted(both, key=lambda choice: -choice[0])[:n_best]
+    return best
+
+
+def _lists(arrays: list[np.ndarray], offsets: np.ndarray | list[int]) -> pa.ListArray:
+    """Lists of arrays of ids; the offsets count arrays."""
+    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    ids = pa.array(np.concatenate([np.empty(0, np.int32), *arrays]), pa.int32())
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.ListArray.from_arrays(pa.array(ends), ids))
+
+
 def encoded_batches(batches: Iterable[pa.RecordBatch], model_path: str, n_best: int) -> Iterator[pa.RecordBatch]:
     """Encode batches of `doc_id, text`, a portion of text at a time."""
     model = load_model(model_path)
     kept = known_words(model_path)
-    alternatives = lru_cache(maxsize=50_000)(lambda words: best_segmentations(model, words, n_best))
+    ways = lru_cache(maxsize=50_000)(lambda word, ids: _ways(model, word, ids, n_best))
     for part in portions(batches):
         if len(kept[0].words) > MOST_WORDS:
             kept[0] = Segmenter(model)
@@ -265,33 +287,46 @@ def encoded_batches(batches: Iterable[pa.RecordBatch], model_path: str, n_best:
         bounds = np.searchsorted(starts, np.append(batch.starts, len(data)))
         sizes = known.sizes[places]
         ids = slices(known.ids, known.starts[places], sizes)
-        tokens = np.concatenate(([0], np.cumsum(sizes)))[bounds]
-        scores, counts = [], []
+        word_ids = np.concatenate(([0], np.cumsum(sizes)))
+        tokens = word_ids[bounds]
+        # The N best segmentations differ only in the N - 1 words that lose least by another one.
+        scores, counts, others, n_others = [], [], [], [0]
         for start, end in zip(bounds, bounds[1:]):
             own = places[start:end]
             losses = known.losses[own]
             few = np.argpartition(losses, n_best - 2)[: n_best - 1] if len(own) >= n_best else np.arange(len(own))
-            best = alternatives(tuple(known.words[p] for p in own[np.sort(few)]))
-            rest, pieces = known.scores[own].sum() - best[0][0], sizes[start:end].sum() - len(best[0][1])
-            scores.append([rest + score for score, _ in best])
-            counts.append([pieces + len(found) for _, found in best])
+            few = np.sort(few) + start
+            froms, tos = word_ids[few].tolist(), word_ids[few + 1].tolist()
+            words = [known.words[p] for p in places[few]]
+            best = _combined([ways(*way) for way in zip(words, [tuple(ids[a:b].tolist()) for a, b in zip(froms, tos)])], n_best)
+            gaps = [ids[a:b] for a, b in zip([word_ids[start], *tos], [*froms, word_ids[end]])]
+            found = [ids[word_ids[start] : word_ids[end]]]
+            for _, chosen in best[1:]:
+                parts = [part for gap, own_ids in zip(gaps, chosen) for part in (gap, np.array(own_ids, np.int32))]
+                found.append(np.concatenate([*parts, gaps[-1]]))
+            others += found[1:]
+            n_others.append(len(others))
+            total = known.scores[own].sum() - best[0][0]
+            scores.append([total + score for score, _ in best])
+            counts.append(list(map(len, found)))
         yield pa.RecordBatch.from_arrays(
             [
                 part["doc_id"],
                 pa.ListArray.from_arrays(tokens.astype(np.int32), pa.array(ids, pa.int32())),
+                _lists(others, n_others),
                 pa.array(scores, pa.list_(pa.float64())),
                 pa.array(counts, pa.list_(pa.int32())),
             ],
-            names=["doc_id", "ids", "scores", "n_pieces"],
+            names=["doc_id", "ids", "other_ids", "scores", "n_pieces"],
         )
 
 
 def encode_documents(documents: DataFrame, model_path: str, n_best: int = 3) -> DataFrame:
-    """Encode each text, with the scores of its N best segmentations.
+    """Encode each text in its N best segmentations.
 
     Takes `doc_id, text`; other columns are ignored. `model_path` is a model file that every
-    worker can read. Returns for each row `doc_id`, the `ids` of the best segmentation, and
-    for the N best ones, best first, `scores` and `n_pieces`. Short texts may have fewer. Of
+    worker can read. Returns for each row `doc_id`, the `ids` of the best segmentation,
+    `other_ids` with those of each further one, and for all N, best first, `scores` and `n_pieces`. Short texts may have fewer. Of
     segmentations with equal scores any may come first. An empty or NULL text has no ids, and
     one empty segmentation.
     """
@@ -323,8 +358,8 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
 def segmentations_from_tables(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode all documents with the piece model in the folder that `TOKENIZER_DIR` names.
 
-    Returns `doc_id`, `scores` and `n_pieces` of the three best segmentations, a checksum of
-    the best one's ids, and the digest of the text that they decode to. Both steps run in one
+    Returns `doc_id`, and for each of the three best segmentations its score, number of pieces,
+    a checksum of its ids, and the digest of the text that they decode to. Both steps run in one
     pass, so the ids never leave the worker.
     """
     model_path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -332,16 +367,24 @@ def segmentations_from_tables(spark: SparkSession, root: str) -> DataFrame:
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(model_path)
         for batch in encoded_batches(batches, model_path, 3):
-            ids, bounds = batch["ids"].flatten().to_numpy(), batch["ids"].offsets.to_numpy()
-            texts = model.decode(ids, bounds)
-            checksums = [zlib.crc32(ids[start:end].tobytes()) for start, end in zip(bounds, bounds[1:])]
-            digests = [hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest() for text in texts]
+            checksums, digests = [], []
+            for lists in (batch["ids"], batch["other_ids"].flatten()):
+                ids, bounds = lists.flatten().to_numpy(), lists.offsets.to_numpy()
+                texts = model.decode(ids, bounds)
+                checksums.append([zlib.crc32(ids[start:end].tobytes()) for start, end in zip(bounds, bounds[1:])])
+                digests.append([hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest() for text in texts])
+            cuts = batch["other_ids"].offsets.to_pylist()
+            checksums, digests = (
+                [[first, *others[start:end]] for first, start, end in zip(best, cuts, cuts[1:])]
+                for best, others in (checksums, digests)
+            )
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["scores"], batch["n_pieces"], pa.array(checksums, pa.int64()), pa.array(digests)],
+                [batch["doc_id"], batch["scores"], batch["n_pieces"], pa.array(checksums, pa.list_(pa.int64())),
+                 pa.array(digests, pa.list_(pa.string()))],
                 names=["doc_id", "scores", "n_pieces", "ids_crc32", "decoded_sha256"],
             )
 
     documents = read_table(spark, root, "documents").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     return documents.mapInArrow(
-        digest, "doc_id bigint, scores array<double>, n_pieces array<int>, ids_crc32 bigint, decoded_sha256 string"
+        digest, "doc_id bigint, scores array<double>, n_pieces array<int>, ids_crc32 array<bigint>, decoded_sha256 array<string>"
     )

@@ -135,6 +135,17 @@ def test_best_segmentations_come_in_order_and_decode_to_the_text(spark):
         if text and len(text) < 400:
             whole = pieces.best_segmentations(model, ((" " + text).replace(" ", pieces.SPACE),), 3)
             assert got[doc_id].scores == [score for score, _ in whole]
+    # Each further segmentation is another one, has the stated score and decodes to the text too.
+    value = {i: score for i, score in model.pieces.values()}
+    for doc_id, text, *_ in rows:
+        row = got[doc_id]
+        ways = [row.ids, *row.other_ids]
+        assert len(ways) == len(set(map(tuple, ways))) == len(row.scores) and list(map(len, ways)) == row.n_pieces
+        bounds = np.cumsum([0, *map(len, ways)])
+        assert model.decode(np.array(sum(ways, []), dtype=int), bounds) == [text or ""] * len(ways)
+        if all(i in value for i in row.ids):
+            assert [sum(value[i] for i in ids) for ids in ways] == row.scores
+    assert sum(len(got[row[0]].other_ids) == 2 for row in rows) > 15
     # All ways to cut a short word, by force.
     word = pieces.SPACE + "thing"
     ways = []
