@@ -153,6 +153,11 @@ def derived_views(name: str, df: DataFrame) -> dict[str, DataFrame]:
 def children(normalized: DataFrame) -> DataFrame:
     """One row per child of a valid consumer, from the latest file holding the child; each
     attribute is the file's most frequent cleaned value."""
+    return latest_children(normalized).drop("file_date")
+
+
+def latest_children(normalized: DataFrame) -> DataFrame:
+    """The rows of ``children`` with the date of the file that each comes from."""
     rows = normalized.where(F.col("consumer_id").isNotNull() & F.col("child_id").isNotNull())
     attrs = {
         "consumer_id": F.col("consumer_id").cast("string"),
@@ -161,13 +166,15 @@ def children(normalized: DataFrame) -> DataFrame:
     }
     per_file = registrations.modal_values(rows, ["child_id", "file_date"], attrs)
     latest = per_file.groupBy("child_id").agg(
-        F.max_by(F.struct("consumer_id", "child_name", "birth_date"), "file_date").alias("c")
+        F.max_by(F.struct("consumer_id", "child_name", "birth_date"), "file_date").alias("c"),
+        F.max("file_date").alias("file_date"),
     )
     return latest.select(
         "child_id",
         F.col("c.consumer_id").cast("bigint").alias("consumer_id"),
         F.col("c.child_name").alias("child_name"),
         F.col("c.birth_date").cast("date").alias("birth_date"),
+        "file_date",
     )
 
 
