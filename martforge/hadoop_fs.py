@@ -28,6 +28,17 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the folders directly inside a folder; none if it doesn't exist."""
+    fs, p = _fs_and_path(spark, path)
+    return [f"{path.rstrip('/')}/{st.getPath().getName()}" for st in fs.listStatus(p) if st.isDirectory()] if fs.exists(p) else []
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
+
+
 def create_new(spark: SparkSession, path: str) -> bool:
     """Create an empty file; False when it exists already."""
     fs, p = _fs_and_path(spark, path)

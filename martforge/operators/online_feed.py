@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ from martforge.sources.pipe_text import parse_lines, scan_files
 
 TXN_ID = r"^[0-9]{1,18}$"
 AMOUNT = r"^-?[0-9]+([.,][0-9]{1,2})?$"
+# Columns of a staged line that validation reads or replaces.
+PARSED = [
+    "file_name", "line_no", "txn_id", "consumer_id", "txn_date", "amount", "currency", "n_fields", "n_header", "line",
+    "extra", "ins_ts",
+]
 POSITIVE_DIGITS = r"^0*[1-9][0-9]*$"
 
 
@@ -28,11 +35,24 @@ def validate(lines: DataFrame) -> DataFrame:
     return validate_parsed(parse_lines(lines, keep_raw=True))
 
 
-def validate_parsed(parsed: DataFrame) -> DataFrame:
+def with_named_columns(parsed: DataFrame) -> DataFrame:
+    """Give every name in the map ``extra`` a column of its own, NULL in files without it.
+
+    The names are those of the files' headers, so there are few.
+    """
+    if "extra" not in parsed.columns:
+        return parsed
+    found = parsed.select(F.explode(F.map_keys("extra")).alias("name")).distinct().collect()
+    names = sorted({r["name"] for r in found} - set(parsed.columns))
+    return parsed.select("*", *[F.try_element_at("extra", F.lit(name)).alias(name) for name in names])
+
+
+def validate_parsed(parsed: DataFrame, others: Sequence[str] = ()) -> DataFrame:
     """``validate`` over already parsed rows that carry ``n_fields`` and ``n_header``.
 
     Staged online snapshots keep both counts, so validation can also run from staging.
-    Without a ``line`` column the raw text of failing rows is NULL.
+    Without a ``line`` column the raw text of failing rows is NULL. ``others`` names further
+    columns to keep as they are.
     """
     if "line" not in parsed.columns:
         parsed = parsed.withColumn("line", F.lit(None).cast("string"))
@@ -62,6 +82,7 @@ def validate_parsed(parsed: DataFrame) -> DataFrame:
         F.when(valid, cents).alias("amount_cents"),
         F.when(valid, F.upper(strip(F.col("currency")))).alias("currency"),
         "line",
+        *[F.col(f"`{name}`") for name in others],
     )
 
 
@@ -74,7 +95,7 @@ def valid_rows(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNull()).drop("reason", "line")
 
 
-def dedupe(validated: DataFrame) -> DataFrame:
+def dedupe(validated: DataFrame, others: Sequence[str] = ()) -> DataFrame:
     """One current row per txn_id: latest file date in the name, then greatest line_no.
 
     Aggregated with ``max_by`` so partial aggregation runs before the shuffle and a hot
@@ -87,10 +108,10 @@ def dedupe(validated: DataFrame) -> DataFrame:
             F.col("line_no"),
             F.col("file_name"),
         ).alias("order_key"),
-        F.struct("consumer_id", "txn_date", "amount_cents", "currency").alias("value"),
+        F.struct("consumer_id", "txn_date", "amount_cents", "currency", *[F.col(f"`{name}`") for name in others]).alias("value"),
     )
     best = rows.groupBy("txn_id").agg(F.max_by("value", "order_key").alias("v"))
-    return best.select("txn_id", "v.consumer_id", "v.txn_date", "v.amount_cents", "v.currency")
+    return best.select("txn_id", "v.*")
 
 
 def trailer_check(lines: DataFrame) -> DataFrame:

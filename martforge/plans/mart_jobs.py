@@ -17,6 +17,7 @@ from martforge.plans import staging, star_schema
 from martforge.plans.star_schema import Mart
 from martforge.sinks.audit_log import AuditLog
 from martforge.sinks.warehouse import ensure_schema
+from martforge.sources.pipe_text import ONLINE_COLUMNS
 from martforge.sources.staged import read_snapshot
 from martforge.tables import Tables
 from martforge.workspace import fresh_dir
@@ -42,7 +43,9 @@ def new_mart(spark: SparkSession, label: str) -> Mart:
 
 def stage(spark: SparkSession, t: Tables, mart: Mart, names: list[str], load_date=DEFAULT_LOAD_DATE) -> DataFrame:
     sources = [FEEDS[n] for n in names]
-    return staging.stage_sources(spark, sources, staging.table_readers(t), mart.staging_root, mart.audit, load_date)
+    return staging.stage_sources(
+        spark, sources, staging.table_readers(t), mart.staging_root, mart.audit, load_date, screen=mart.screen
+    )
 
 
 def stage_and_build(spark: SparkSession, t: Tables, mart: Mart, names: list[str], load_date=DEFAULT_LOAD_DATE) -> DataFrame:
@@ -53,14 +56,17 @@ def stage_and_build(spark: SparkSession, t: Tables, mart: Mart, names: list[str]
 
 
 def build_configured_mart(spark: SparkSession, feed_sources: DataFrame, mart_targets: DataFrame, mart: Mart,
-                          load_date=DEFAULT_LOAD_DATE, jdbc_options: dict[str, dict] | None = None) -> tuple[DataFrame, DataFrame]:
+                          load_date=DEFAULT_LOAD_DATE, jdbc_options: dict[str, dict] | None = None,
+                          target_sql: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Stage every enabled source from where its configuration says, then build every target.
 
-    `jdbc_options` holds logins by source name. Returns the outcomes of the sources and targets.
+    `jdbc_options` holds logins by source name. A target's rows come from the `sql` column of
+    `mart_targets`, or from `target_sql` by target name. Returns the outcomes of the sources and targets.
     """
     sources = staging.configured_sources(feed_sources)
-    staged = staging.stage_sources(spark, sources, {}, mart.staging_root, mart.audit, load_date, jdbc_options=jdbc_options)
-    targets = star_schema.configured_targets(mart_targets)
+    staged = staging.stage_sources(spark, sources, {}, mart.staging_root, mart.audit, load_date, jdbc_options=jdbc_options,
+                                   screen=mart.screen)
+    targets = star_schema.configured_targets(mart_targets, target_sql)
     return staged, star_schema.build_star_schema(spark, targets, mart, load_date)
 
 
@@ -184,6 +190,35 @@ def resolve_target_inputs_from_tables(spark: SparkSession, root: str, schema: st
     return star_schema.resolve_inputs(Tables(spark, root).mart_targets, schema, staging_root)
 
 
+PROMO_FCT_SQL = """
+SELECT nullif(upper(trim(t.promo_code)), '') AS promo_code, coalesce(r.segment, 'UNKNOWN') AS segment, t.currency,
+       count(*) AS n_txn, count(DISTINCT t.consumer_id) AS n_consumers, sum(t.amount_cents) AS amount_cents
+FROM OL_FULL_TXN t LEFT JOIN REGIS_DIM r ON t.consumer_id = r.consumer_id
+GROUP BY ALL
+"""
+
+
+def add_target_by_config_from_tables(spark: SparkSession, root: str, name: str = "PROMO_FCT", inputs: tuple[str, ...] = ("OL", "REGIS_DIM"),
+                                     sql: str = PROMO_FCT_SQL, table_name: str = f"{SCHEMA}.promo_fct") -> DataFrame:
+    """Build a further target from its name, inputs, SQL text and table name alone.
+
+    The online source is configured without `promo_code`, which only newer files have. Its staged
+    rows keep the column, and the SQL reads it by name.
+    """
+    t, mart = Tables(spark, root), new_mart(spark, "configured")
+    further = spark.createDataFrame(
+        [(name, list(inputs), table_name, sql)], "target_name string, inputs array<string>, table_name string, sql string"
+    ).withColumn("list_pos", F.lit(t.mart_targets.agg(F.max("list_pos")).first()[0] + 1))
+    known = t.mart_targets.where(F.upper("target_name").isin([x.upper() for x in inputs]))
+    targets = star_schema.configured_targets(known.unionByName(further, allowMissingColumns=True))
+    columns = tuple(column for column in ONLINE_COLUMNS if column != "promo_code")
+    readers = staging.table_readers(t) | {"OL": lambda: staging.online_rows(t.online_txn_lines, columns=columns)}
+    sources = [feed for feed_name, feed in FEEDS.items() if any(feed_name in target.inputs for target in targets)]
+    staging.stage_sources(spark, sources, readers, mart.staging_root, mart.audit, DEFAULT_LOAD_DATE)
+    star_schema.build_star_schema(spark, targets, mart, DEFAULT_LOAD_DATE)
+    return spark.table(table_name)
+
+
 YEARLY_ROLLUP_SQL = """
 SELECT yr, cents, CAST(rank() OVER (ORDER BY cents DESC) AS BIGINT) AS place
 FROM (

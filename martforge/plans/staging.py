@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 
 from martforge.sinks.audit_log import FAILED, SUCCEED, AuditLog, iso_run_key
 from martforge.sinks.staged import write_snapshot
-from martforge.sources.pipe_text import parse_lines
+from martforge.sources.pipe_text import ONLINE_COLUMNS, parse_lines
 from martforge.tables import Tables
 
 log = logging.getLogger(__name__)
 
 Reader = Callable[[], DataFrame]
+# Changes the rows of a source, given its name, before they are staged.
+Screen = Callable[[str, DataFrame], DataFrame]
 
 OUTCOME_SCHEMA = "source string, status string, n_records bigint, error string"
 
@@ -44,6 +46,7 @@ class FeedSource:
     delimiter: str = "|"
     has_header: bool = True
     enabled: bool = True
+    columns: tuple[str, ...] = tuple(ONLINE_COLUMNS)
 
 
 def configured_sources(feed_sources: DataFrame, enabled_only: bool = True) -> list[FeedSource]:
@@ -56,10 +59,14 @@ def configured_sources(feed_sources: DataFrame, enabled_only: bool = True) -> li
     return [s for s in out if s.enabled] if enabled_only else out
 
 
-def online_rows(lines: DataFrame, delimiter: str = "|", has_header: bool = True) -> DataFrame:
+def online_rows(lines: DataFrame, delimiter: str = "|", has_header: bool = True,
+                columns: tuple[str, ...] = tuple(ONLINE_COLUMNS)) -> DataFrame:
     """Parsed drop-folder rows as staged: the field texts plus raw and header field counts,
-    kept so that validation can later run from staging."""
-    return parse_lines(lines, keep_raw=True, delimiter=delimiter, has_header=has_header).drop("line")
+    kept so that validation can later run from staging. Columns that the files have but the
+    source's configuration doesn't are in the map ``extra``."""
+    return parse_lines(
+        lines, list(columns), keep_raw=True, delimiter=delimiter, has_header=has_header, keep_extra=True
+    ).drop("line")
 
 
 def kind_reader(spark: SparkSession, source: FeedSource, jdbc_options: dict | None = None, n_ranges: int = 8) -> Reader:
@@ -69,7 +76,7 @@ def kind_reader(spark: SparkSession, source: FeedSource, jdbc_options: dict | No
 
     if source.kind == "remote_csv":
         return lambda: online_rows(
-            read_lines(spark, source.location, source.object_name), source.delimiter, source.has_header
+            read_lines(spark, source.location, source.object_name), source.delimiter, source.has_header, source.columns
         )
     if source.kind == "object_csv":
         path = f"{source.location.rstrip('/')}/{source.object_name}"
@@ -105,13 +112,14 @@ def error_text(exc: Exception, options: dict | None = None) -> str:
 
 
 def stage_one(source: FeedSource, reader: Reader, staging_root: str, audit: AuditLog, load_date, job_id: str,
-              jdbc_options: dict | None = None) -> tuple:
+              jdbc_options: dict | None = None, screen: Screen | None = None) -> tuple:
     start_ms = int(time.time() * 1000)
     run_key = iso_run_key(start_ms)
     base = {"run_key": run_key, "job_id": job_id, "source": source.name, "start_ms": start_ms}
     try:
         audit.append_events([{**base, "status": "Started"}])
-        result = write_snapshot(reader(), staging_root, source.name, load_date, run_id=uuid.uuid4().hex)
+        rows = screen(source.name, reader()) if screen else reader()
+        result = write_snapshot(rows, staging_root, source.name, load_date, run_id=uuid.uuid4().hex)
         took = int(time.time() * 1000) - start_ms
         audit.append_statistics(
             [
@@ -143,7 +151,7 @@ def _read_by_kind(spark: SparkSession, source: FeedSource, jdbc_options: dict |
 
 def stage_sources(spark: SparkSession, sources: list[FeedSource], readers: dict[str, Reader], staging_root: str,
                   audit: AuditLog, load_date, job_id: str | None = None,
-                  jdbc_options: dict[str, dict] | None = None) -> DataFrame:
+                  jdbc_options: dict[str, dict] | None = None, screen: Screen | None = None) -> DataFrame:
     """Stage every source in order; returns one outcome row per source.
 
     A source without a reader is read by its kind. `jdbc_options` holds user, password, driver
@@ -154,7 +162,7 @@ def stage_sources(spark: SparkSession, sources: list[FeedSource], readers: dict[
     for src in sources:
         options = (jdbc_options or {}).get(src.name)
         reader = readers.get(src.name) or partial(_read_by_kind, spark, src, options)
-        outcomes.append(stage_one(src, reader, staging_root, audit, load_date, job_id, options))
+        outcomes.append(stage_one(src, reader, staging_root, audit, load_date, job_id, options, screen))
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
 
 
@@ -169,7 +177,8 @@ def prior_status(events: DataFrame, job_id: str) -> DataFrame:
 
 
 def resume_stage(spark: SparkSession, sources: list[FeedSource], readers: dict[str, Reader], staging_root: str,
-                 audit: AuditLog, history: DataFrame, stopped_job: str, load_date, job_id: str | None = None) -> DataFrame:
+                 audit: AuditLog, history: DataFrame, stopped_job: str, load_date, job_id: str | None = None,
+                 screen: Screen | None = None) -> DataFrame:
     """Re-stage only the sources the stopped job did not finish successfully."""
     prior = {r.source: r.prior_status for r in prior_status(history, stopped_job).collect()}
     job_id = job_id or f"{spark.sparkContext.applicationId}-resume-{uuid.uuid4().hex[:8]}"
@@ -180,6 +189,6 @@ def resume_stage(spark: SparkSession, sources: list[FeedSource], readers: dict[s
             rows.append((src.name, before, "skip", None))
             continue
         reader = readers.get(src.name) or partial(_read_by_kind, spark, src)
-        _, status, _, _ = stage_one(src, reader, staging_root, audit, load_date, job_id)
+        _, status, _, _ = stage_one(src, reader, staging_root, audit, load_date, job_id, screen=screen)
         rows.append((src.name, before, "rerun", status))
     return spark.createDataFrame(rows, "source string, prior_status string, action string, status string")

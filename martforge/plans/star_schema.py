@@ -1,6 +1,8 @@
 """Building the retail star schema from staged sources with configured Spark SQL.
 
-A target is a name, a list of inputs, a SQL text and a table name. Each input is bound as
+A target is a name, a list of inputs, a SQL text and a table name. All four come from the
+configuration: the table of targets may have a column ``sql``, and callers may pass texts by
+target name. Targets without one are the three built-in tables. Each input is bound as
 a view under its own name (plus a few cleaned views derived from it, see
 ``derived_views``); a name ending in ``_DIM`` in any case is read from the warehouse
 schema as last stored, any other from staging. The SQL runs with ``FN_UUID()`` available
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from martforge.functions.keys import is_wellformed_key, register_uuid_function
 from martforge.functions.stamps import as_date
 from martforge.operators import online_feed, registrations
-from martforge.plans.staging import error_text
+from martforge.plans.staging import Screen, error_text
 from martforge.sinks.audit_log import FAILED, STARTED, SUCCEED, AuditLog, iso_run_key
 from martforge.sinks.warehouse import ensure_schema, overwrite_table
 from martforge.sources.staged import read_snapshot
@@ -94,6 +96,7 @@ class Mart:
 
     With a ``jdbc_url`` the warehouse is that database, and ``jdbc_options`` hold its login,
     driver and the like. Its schema must exist. Without one it is the session's catalog.
+    `screen` changes the rows of a source before they are staged.
     """
 
     staging_root: str
@@ -102,6 +105,7 @@ class Mart:
     views: dict = field(default_factory=dict)
     jdbc_url: str | None = None
     jdbc_options: dict = field(default_factory=dict, repr=False)
+    screen: Screen | None = None
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """A stored table, as the warehouse holds it."""
@@ -119,9 +123,16 @@ def is_dimension(name: str) -> bool:
 
 def configured_targets(mart_targets: DataFrame, sql: dict[str, str] | None = None) -> list[Target]:
     """Targets from the configuration table in build order (a handful of rows)."""
-    texts = {**DEFAULT_SQL, **(sql or {})}
-    rows = mart_targets.orderBy("list_pos").collect()
-    return [Target(r.target_name, r.list_pos, list(r.inputs), r.table_name, texts.get(r.target_name.upper(), "")) for r in rows]
+    if "sql" not in mart_targets.columns:
+        mart_targets = mart_targets.withColumn("sql", F.lit(None).cast("string"))
+    texts = {**DEFAULT_SQL, **{name.upper(): text for name, text in (sql or {}).items()}}
+    targets = []
+    for r in mart_targets.orderBy("list_pos").collect():
+        text = r.sql or texts.get(r.target_name.upper())
+        if not text:
+            raise ValueError(f"target {r.target_name} has no SQL text")
+        targets.append(Target(r.target_name, r.list_pos, list(r.inputs), r.table_name, text))
+    return targets
 
 
 def resolve_inputs(mart_targets: DataFrame, schema: str = "datamart", staging_root: str = "staging") -> DataFrame:
@@ -139,11 +150,20 @@ def resolve_inputs(mart_targets: DataFrame, schema: str = "datamart", staging_ro
     )
 
 
-def derived_views(name: str, df: DataFrame) -> dict[str, DataFrame]:
-    """Cleaned views offered next to a staged input, for configured SQL to use."""
+def derived_views(name: str, df: DataFrame, sql: str = "") -> dict[str, DataFrame]:
+    """Cleaned views offered next to a staged input, for configured SQL to use.
+
+    ``OL_TXN`` has the current row of each online transaction; ``OL_FULL_TXN``, made only if the
+    SQL names it, also has every other column that any of the feed's files brought.
+    """
     key = name.upper()
     if key == "OL":
-        return {"OL_TXN": online_feed.dedupe(online_feed.validate_parsed(df))}
+        views = {"OL_TXN": online_feed.dedupe(online_feed.validate_parsed(df))}
+        if "OL_FULL_TXN" in sql.upper():
+            rows = online_feed.with_named_columns(df)
+            others = [c for c in rows.columns if c not in online_feed.PARSED]
+            views["OL_FULL_TXN"] = online_feed.dedupe(online_feed.validate_parsed(rows, others), others)
+        return views
     if key == "1CP":
         normalized = registrations.normalize(df)
         return {f"{name}_PROFILE": registrations.latest_profile(normalized), f"{name}_CHILDREN": children(normalized)}
@@ -188,7 +208,7 @@ def input_views(spark: SparkSession, target: Target, mart: Mart) -> dict[str, Da
             df = mart.views[name]()
         else:
             df = read_snapshot(spark, mart.staging_root, name)
-        views |= {name: df, **derived_views(name, df)}
+        views |= {name: df, **derived_views(name, df, target.sql)}
     return views
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from martforge import hadoop_fs
 from martforge.functions.stamps import STAMP, as_date, stamp_load_date
+from martforge.workspace import remember_made
 
 
 @dataclass
@@ -67,6 +68,7 @@ def write_snapshot(df: DataFrame, root: str, source: str, load_date: dt.date | s
     base = source_dir(root, source)
     snapshot = f"{base}/_snapshots/{run_id}"
     stamped = stamp_load_date(df, day)
+    remember_made(snapshot)
     n = write_counted(stamped, snapshot, [STAMP], mode="errorifexists")
     if n == 0:
         _write_empty_partition(stamped, snapshot, day)
@@ -101,3 +103,11 @@ def committed_snapshot(spark: SparkSession, root: str, source: str) -> str | Non
         .first()
     )
     return latest["path"] if latest else None
+
+
+def earlier_snapshots(spark: SparkSession, root: str, source: str) -> list[str]:
+    """Folders of a source's snapshots other than the latest committed one."""
+    return [
+        path for path in hadoop_fs.folders(spark, f"{source_dir(root, source)}/_snapshots")
+        if path != committed_snapshot(spark, root, source)
+    ]

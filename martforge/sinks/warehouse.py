@@ -14,6 +14,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martforge import hadoop_fs
+from martforge.workspace import remember_made
+
 
 def ensure_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
     """Create the warehouse schema if it is missing (optionally at a shared location)."""
@@ -34,6 +37,7 @@ def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet", jdbc_url: st
     schema, _, table = name.rpartition(".")
     database = spark.catalog.getDatabase(schema or spark.catalog.currentDatabase())
     folder = f"{database.locationUri.rstrip('/')}/{table}-{uuid.uuid4().hex}"
+    remember_made(folder)
     df.write.format(fmt).save(folder)
     _switch_table(spark, name, folder, fmt)
 
@@ -50,6 +54,15 @@ def _switch_table(spark: SparkSession, name: str, folder: str, fmt: str) -> None
     spark.catalog.createTable(name, path=folder, source=fmt)
 
 
+def earlier_versions(spark: SparkSession, name: str) -> list[str]:
+    """Folders of a catalog table's replaced versions."""
+    schema, _, table = name.rpartition(".")
+    root = spark.catalog.getDatabase(schema or spark.catalog.currentDatabase()).locationUri
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    versions = [path for path in hadoop_fs.folders(spark, root) if path.rpartition("/")[2].startswith(f"{table}-")]
+    return [path for path in versions if path.rpartition("/")[2] != details["data_type"].rstrip("/").rpartition("/")[2]]
+
+
 def single_partition(df: DataFrame, n: int = 1) -> DataFrame:
     """Collapse a result to ``n`` output partitions with a shuffle, so upstream stages stay
     parallel and only the final write runs in ``n`` tasks."""

@@ -9,7 +9,8 @@ built-in expressions so it stays in generated code:
 * data lines are the later lines that are not empty and do not start ``####`` or ``TRAILER|``;
 * a line splits at each ``|`` outside double quotes; a wholly quoted field loses its quotes
   and a doubled quote inside stands for one; empty fields are NULL;
-* missing trailing fields are NULL and fields beyond the header's count are dropped.
+* missing trailing fields are NULL and fields beyond the header's count are dropped;
+* header columns that nobody asked for are kept by name in the map ``extra``, if it is wanted.
 """
 
 from __future__ import annotations
@@ -65,12 +66,13 @@ def trailer_count(text: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame, columns: list[str] = ONLINE_COLUMNS, keep_raw: bool = False,
-                delimiter: str = "|", has_header: bool = True) -> DataFrame:
+                delimiter: str = "|", has_header: bool = True, keep_extra: bool = False) -> DataFrame:
     """Parse ``(file_name, line_no, line)`` into one row of named string columns per data line.
 
     With ``keep_raw`` the result also carries ``n_fields`` (raw field count), ``n_header``
     (header field count) and the ``line`` text, which validation and quarantine need.
-    Files without a header hold the columns in the given order, from line 1 on.
+    Files without a header hold the columns in the given order, from line 1 on. With ``keep_extra``
+    the map ``extra`` has the fields of all other header columns, NULL for a file without any.
     """
     text = lines.select("file_name", "line_no", strip_cr(F.col("line")).alias("text"))
     data = text.where(is_data_line(F.col("line_no"), F.col("text"), delimiter, has_header)).select(
@@ -83,6 +85,10 @@ def parse_lines(lines: DataFrame, columns: list[str] = ONLINE_COLUMNS, keep_raw:
         joined = data.join(headers, "file_name", "left")
     else:
         joined = data.withColumn("header_fields", F.array(*map(F.lit, columns)))
+    unknown = F.filter(F.array_except("header_fields", F.array(*map(F.lit, columns))), lambda name: name.isNotNull())
+    extra = F.when(F.size("unknown") > 0, F.map_from_arrays("unknown", F.transform(
+        "unknown", lambda name: F.try_element_at(F.col("values"), F.array_position(F.col("header_fields"), name).cast("int")))))
+    joined = joined.withColumn("unknown", unknown)
     values = _unquote_all(F.col("raw_fields"))
     named = []
     for name in columns:
@@ -97,6 +103,7 @@ def parse_lines(lines: DataFrame, columns: list[str] = ONLINE_COLUMNS, keep_raw:
         F.size("raw_fields").alias("n_fields"),
         F.size("header_fields").alias("n_header"),
         F.col("text").alias("line"),
+        *([extra.alias("extra")] if keep_extra else []),
     )
     if keep_raw:
         return parsed

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge import hadoop_fs
+
 log = logging.getLogger(__name__)
 
 
@@ -40,6 +42,23 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/martforge/{label}-{uuid.uuid4().hex[:12]}"
 
 
+_made: set[str] = set()
+
+
+def remember_made(path: str) -> None:
+    """Note a new folder of data that this process has written."""
+    _made.add(path)
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Delete a folder that this process has written; False, without deleting it, for any other."""
+    if path not in _made:
+        return False
+    hadoop_fs.delete(spark, path)
+    _made.remove(path)
+    return True
+
+
 def broadcast_if_small(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
     """Compute a table of short rows once, and have joins broadcast it if it has few rows."""
     df = cut_lineage(df)

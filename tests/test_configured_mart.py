@@ -3,10 +3,15 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
+from martforge.operators import online_feed
 from martforge.plans import mart_jobs, models, staging
-from martforge.plans.star_schema import Mart, described_transactions
+from martforge.plans.star_schema import Mart, configured_targets, described_transactions
 from martforge.sinks.audit_log import AuditLog
 from martforge.sources.drop_folder import read_pipe_csv
+from martforge.sources.pipe_text import parse_lines
+from martforge.tables import Tables
 
 OPTIONS = {"user": "clerk", "password": "made-up", "pushDownPredicate": "false"}
 
@@ -62,6 +67,34 @@ def test_files_and_a_database_become_a_mart_in_another_database(spark, tmp_path)
     assert audit.events().where("error LIKE '%made-up%'").count() == 0
 
 
+def test_a_target_is_built_from_configuration_alone(spark, small_root):
+    got = mart_jobs.add_target_by_config_from_tables(spark, small_root).collect()
+    t = Tables(spark, small_root)
+    current = {r.txn_id: r for r in online_feed.dedupe(online_feed.validate_parsed(
+        parse_lines(t.online_txn_lines, keep_raw=True), ["promo_code"]), ["promo_code"]).collect()}
+    segments = {r.consumer_id: r.segment for r in spark.table("datamart.regis_dim").collect()}
+    want = {}
+    for r in current.values():
+        promo = (r.promo_code or "").strip(" ").upper() or None
+        group = want.setdefault((promo, segments.get(r.consumer_id) or "UNKNOWN", r.currency), [0, set(), 0])
+        group[0] += 1
+        group[1] |= {r.consumer_id} - {None}
+        group[2] += r.amount_cents
+    assert {(r.promo_code, r.segment, r.currency): (r.n_txn, r.n_consumers, r.amount_cents) for r in got} == {
+        key: (n, len(consumers), cents) for key, (n, consumers, cents) in want.items()
+    }
+    assert any(promo for promo, _, _ in want)
+    other = mart_jobs.add_target_by_config_from_tables(spark, small_root, sql="SELECT count(*) AS n FROM OL_TXN")
+    assert other.first().n == len(current)
+
+
+def test_a_target_needs_a_text(spark):
+    rows = spark.createDataFrame([("NEW_FCT", 1, ["OL"], "m.new")], "target_name string, list_pos int, inputs array<string>, table_name string")
+    with pytest.raises(ValueError, match="NEW_FCT"):
+        configured_targets(rows)
+    assert configured_targets(rows, {"new_fct": "SELECT 1 AS x"})[0].sql == "SELECT 1 AS x"
+
+
 def test_quoted_values_arrive_unchanged_and_empty_ones_as_null(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'x|y\n" a|b ""c""\r\nd\\"|""\n|"e"\n')
     rows = read_pipe_csv(spark, f"{tmp_path}/a.csv").collect()
