@@ -28,23 +28,24 @@ QUOTED_FIELD = r'^"(?:[^"]|"")*+"$'
 
 
 def strip_cr(line: Column) -> Column:
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def split_fields(line: Column, delimiter: str = "|") -> Column:
     """Raw fields of a line, quotes still in place.
 
-    A field is any mix of plain characters and quoted runs; a run that never closes ends with
+    Few lines have quotes, so most are simply split. In the others, a field is any mix of plain characters and quoted runs; a run that never closes ends with
     the line. Possessive quantifiers keep matching linear on long quoted values.
     """
     bar = re.escape(delimiter)
-    return F.regexp_extract_all(line, F.lit(rf'(?<=^|{bar})(?:[^"{bar}]++|"[^"]*+(?:"|\z))*+'), 0)
+    quoted = F.regexp_extract_all(line, F.lit(rf'(?<=^|{bar})(?:[^"{bar}]++|"[^"]*+(?:"|\z))*+'), 0)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, bar, -1))
 
 
 def _unquote_all(fields: Column) -> Column:
     def one(f: Column) -> Column:
         inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')
-        text = F.when(f.rlike(QUOTED_FIELD), inner).otherwise(f)
+        text = F.when(f.startswith('"') & f.rlike(QUOTED_FIELD), inner).otherwise(f)
         return F.when(F.length(text) > 0, text)
 
     return F.transform(fields, one)
@@ -78,17 +79,16 @@ def parse_lines(lines: DataFrame, columns: list[str] = ONLINE_COLUMNS, keep_raw:
     data = text.where(is_data_line(F.col("line_no"), F.col("text"), delimiter, has_header)).select(
         "file_name", "line_no", "text", split_fields(F.col("text"), delimiter).alias("raw_fields")
     )
+    unknown = F.filter(F.array_except("header_fields", F.array(*map(F.lit, columns))), lambda name: name.isNotNull())
     if has_header:
         headers = text.where(F.col("line_no") == 1).select(
             "file_name", _unquote_all(split_fields(F.col("text"), delimiter)).alias("header_fields")
-        )
+        ).withColumn("unknown", unknown)
         joined = data.join(headers, "file_name", "left")
     else:
-        joined = data.withColumn("header_fields", F.array(*map(F.lit, columns)))
-    unknown = F.filter(F.array_except("header_fields", F.array(*map(F.lit, columns))), lambda name: name.isNotNull())
+        joined = data.withColumn("header_fields", F.array(*map(F.lit, columns))).withColumn("unknown", unknown)
     extra = F.when(F.size("unknown") > 0, F.map_from_arrays("unknown", F.transform(
         "unknown", lambda name: F.try_element_at(F.col("values"), F.array_position(F.col("header_fields"), name).cast("int")))))
-    joined = joined.withColumn("unknown", unknown)
     values = _unquote_all(F.col("raw_fields"))
     named = []
     for name in columns:
