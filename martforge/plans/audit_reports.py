@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from martforge.functions.stamps import source_label
 from martforge.functions.timefmt import epoch_to_local_time, iso_time_text
 from martforge.operators import audit
+from martforge.operators.intervals import overlapping_pairs
 from martforge.sinks.audit_log import AuditLog
 from martforge.sources.pipe_text import scan_files
 from martforge.tables import LOAD_STATS, Tables, table_path
@@ -98,3 +99,22 @@ def scan_audit_table(spark: SparkSession, path: str, schema: T.StructType = STAT
 
 def audit_scan_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return scan_audit_table(spark, table_path(root, LOAD_STATS))
+
+
+def overlapping_loads(events: DataFrame) -> DataFrame:
+    """Pairs of load runs that ran at the same time; two of one source overwrite each other's snapshot.
+
+    A run lasts from its start to its last audit entry.
+    """
+    runs = audit.status_view(events).where("source IS NOT NULL").select(
+        *audit.RUN, F.col("start_ms").alias("start"), F.unix_millis("last_written_at").alias("end")
+    )
+    return overlapping_pairs(runs, ["run_key", "source", "job_id"]).select(
+        *[f"{side}_{name}" for side in "ab" for name in audit.RUN],
+        (F.least("a_end", "b_end") - F.col("b_start")).alias("overlap_ms"),
+        (F.col("a_source") == F.col("b_source")).alias("same_source"),
+    )
+
+
+def overlapping_loads_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return overlapping_loads(Tables(spark, root).load_events)

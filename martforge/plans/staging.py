@@ -47,15 +47,23 @@ class FeedSource:
     has_header: bool = True
     enabled: bool = True
     columns: tuple[str, ...] = tuple(ONLINE_COLUMNS)
+    n_ranges: int = 8
 
 
 def configured_sources(feed_sources: DataFrame, enabled_only: bool = True) -> list[FeedSource]:
-    """The source list from the configuration table, in list order (a handful of rows)."""
-    rows = feed_sources.orderBy("list_pos").collect()
-    out = [
-        FeedSource(r.source_name, r.list_pos, r.kind, r.location, r.object_name, r.delimiter, r.has_header, r.enabled)
-        for r in rows
-    ]
+    """The source list from the configuration table, in list order (a handful of rows).
+
+    The table may also have `columns`, those to read from a drop folder, and `n_ranges`, the
+    number of connections that read a database table at once.
+    """
+    out = []
+    for row in feed_sources.orderBy("list_pos").collect():
+        r = row.asDict()
+        further = {name: r[name] for name in ("columns", "n_ranges") if r.get(name)}
+        out.append(FeedSource(
+            r["source_name"], r["list_pos"], r["kind"], r["location"], r["object_name"], r["delimiter"], r["has_header"],
+            r["enabled"], **further,
+        ))
     return [s for s in out if s.enabled] if enabled_only else out
 
 
@@ -69,7 +77,7 @@ def online_rows(lines: DataFrame, delimiter: str = "|", has_header: bool = True,
     ).drop("line")
 
 
-def kind_reader(spark: SparkSession, source: FeedSource, jdbc_options: dict | None = None, n_ranges: int = 8) -> Reader:
+def kind_reader(spark: SparkSession, source: FeedSource, jdbc_options: dict | None = None, n_ranges: int | None = None) -> Reader:
     """Reader for a source from its configured kind and location."""
     from martforge.sources.drop_folder import read_lines, read_pipe_csv
     from martforge.sources.jdbc import read_ranges
@@ -84,7 +92,7 @@ def kind_reader(spark: SparkSession, source: FeedSource, jdbc_options: dict | No
     if source.kind == "jdbc":
         opts = dict(jdbc_options or {})
         key = opts.pop("partitionColumn", "app_transaction_id")
-        return lambda: read_ranges(spark, source.location, source.object_name, key, n_ranges, properties=opts)
+        return lambda: read_ranges(spark, source.location, source.object_name, key, n_ranges or source.n_ranges, properties=opts)
     raise ValueError(f"unknown source kind {source.kind!r}")
 
 

@@ -30,7 +30,7 @@ from martforge.functions.stamps import as_date
 from martforge.operators import online_feed, registrations
 from martforge.plans.staging import Screen, error_text
 from martforge.sinks.audit_log import FAILED, STARTED, SUCCEED, AuditLog, iso_run_key
-from martforge.sinks.warehouse import ensure_schema, overwrite_table
+from martforge.sinks.warehouse import drop_versions, ensure_schema, overwrite_table, switch_versions, write_version
 from martforge.sources.staged import read_snapshot
 from martforge.sources.warehouse import read_table
 from martforge.workspace import cut_lineage
@@ -106,10 +106,34 @@ class Mart:
     jdbc_url: str | None = None
     jdbc_options: dict = field(default_factory=dict, repr=False)
     screen: Screen | None = None
+    # Tables that the build under way has written; only it can see them before they are published.
+    versions: dict[str, str] = field(default_factory=dict, repr=False)
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
-        """A stored table, as the warehouse holds it."""
-        return read_table(spark, f"{self.schema}.{name.lower()}", self.jdbc_url, self.jdbc_options)
+        """A stored table, as the warehouse holds it or the build under way has just written it."""
+        name = f"{self.schema}.{name.lower()}"
+        if name in self.versions and self.jdbc_url is None:
+            return spark.read.parquet(self.versions[name])
+        return read_table(spark, self.versions.get(name, name), self.jdbc_url, self.jdbc_options)
+
+    def write_version(self, df: DataFrame, name: str) -> None:
+        """Write the next version of a table, which `publish` shows to everyone."""
+        if self.jdbc_url is None:
+            ensure_schema(df.sparkSession, self.schema)
+        name = f"{self.schema}.{name.lower()}"
+        self.versions[name] = write_version(df, name, jdbc_url=self.jdbc_url, options=self.jdbc_options)
+
+    def publish(self, spark: SparkSession) -> None:
+        """Switch all tables of the build under way together."""
+        if self.versions:
+            switch_versions(spark, self.versions, jdbc_url=self.jdbc_url, options=self.jdbc_options)
+            self.versions.clear()
+
+    def abandon(self, spark: SparkSession) -> None:
+        """Leave all tables as they were before the build."""
+        if self.versions:
+            drop_versions(spark, self.versions, self.jdbc_url, self.jdbc_options)
+            self.versions.clear()
 
     def replace_table(self, df: DataFrame, name: str) -> None:
         if self.jdbc_url is None:
@@ -235,11 +259,11 @@ def run_sql(spark: SparkSession, sql: str, args: dict | None = None) -> DataFram
 
 
 def build_target(spark: SparkSession, target: Target, mart: Mart, load_date) -> int:
-    """Build one target and replace its table; returns the number of rows stored."""
+    """Build one target and write its table's next version; returns the number of rows stored."""
     with bound_views(spark, input_views(spark, target, mart)):
         result = run_sql(spark, target.sql, {"load_date": as_date(load_date).isoformat()})
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        mart.replace_table(result.observe(obs, F.count(F.lit(1)).alias("n")), table_short_name(target))
+        mart.write_version(result.observe(obs, F.count(F.lit(1)).alias("n")), table_short_name(target))
         return int(obs.get["n"])
 
 
@@ -275,8 +299,10 @@ def build_star_schema(spark: SparkSession, targets: list[Target], mart: Mart, lo
     """Build targets in list order, stopping at the first failure.
 
     The order is validated up front: if any target reads a dimension that is not built
-    before it, nothing is built. Each target's outcome is also appended to the audit log.
+    before it, nothing is built. Each target's outcome is also appended to the audit log. The new
+    tables are published together once all targets are built; after a failure the old ones stay.
     """
+    mart.versions.clear()
     job_id = job_id or spark.sparkContext.applicationId
     problems = order_problems(targets)
     outcomes = []
@@ -303,6 +329,10 @@ def build_star_schema(spark: SparkSession, targets: list[Target], mart: Mart, lo
             failed = True
             if mart.audit:
                 mart.audit.append_events([{**base, "status": FAILED, "error": error}])
+    if failed:
+        mart.abandon(spark)
+    else:
+        mart.publish(spark)
     return spark.createDataFrame(outcomes, "target_name string, list_pos int, status string, n_records bigint, error string")
 
 
@@ -351,6 +381,21 @@ def referential_check(fact: DataFrame) -> DataFrame:
     )
 
 
+def published_tables(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each stored table; for the fact also its sum and the rows whose key no registration has."""
+    keys = dimensions["REGIS_DIM"].select("regis_key", F.lit(1).alias("known"))
+    rows = fact.select("regis_key", "amount_cents").join(keys, "regis_key", "left").agg(
+        F.lit("RTL_TXN_FCT").alias("table_name"),
+        F.count(F.lit(1)).alias("n_records"),
+        F.coalesce(F.sum("amount_cents"), F.lit(0)).alias("amount_cents"),
+        F.count_if(F.col("regis_key").isNotNull() & F.col("known").isNull()).alias("n_orphans"),
+    )
+    for name, table in dimensions.items():
+        counted = table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_records"))
+        rows = rows.unionByName(counted, allowMissingColumns=True)
+    return rows
+
+
 def segment_channel_spend(fact: DataFrame, regis_dim: DataFrame) -> DataFrame:
     """Spend per consumer segment and channel through the stored surrogate keys.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.timefmt import utc_date
 from martforge.operators import summaries
+from martforge.operators.intervals import near_other_value
 from martforge.tables import Tables
 from martforge.workspace import broadcast_if_small
 
@@ -86,3 +87,20 @@ def approx_heavy_consumers_from_tables(spark: SparkSession, root: str) -> DataFr
 def sample_txn_for_audit_from_tables(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     sample = summaries.bernoulli_sample(Tables(spark, root).store_txn, "app_transaction_id", fraction, seed)
     return sample.select("app_transaction_id", "store_code", "txn_ts", "amount", "txn_status")
+
+
+def cards_in_two_stores(store_txn: DataFrame, minutes: int = 30) -> DataFrame:
+    """Loyalty cards used in different stores within some minutes, with how often that happened."""
+    used = store_txn.where("consumer_id IS NOT NULL").select("consumer_id", "store_code", F.unix_micros("txn_ts").alias("at"))
+    marked = near_other_value(used, "consumer_id", "at", "store_code", minutes * 60_000_000)
+    clash = F.col("near_other")
+    return marked.groupBy("consumer_id").agg(
+        F.count(F.lit(1)).alias("n_txn"),
+        F.count_if(clash).alias("n_clashes"),
+        F.size(F.collect_set(F.when(clash, F.col("store_code")))).cast("bigint").alias("n_stores"),
+        F.timestamp_micros(F.min(F.when(clash, F.col("at")))).alias("first_at"),
+    ).where("n_clashes > 0")
+
+
+def cards_in_two_stores_from_tables(spark: SparkSession, root: str, minutes: int = 30) -> DataFrame:
+    return cards_in_two_stores(Tables(spark, root).store_txn, minutes)

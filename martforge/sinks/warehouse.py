@@ -1,21 +1,27 @@
-"""Publishing to the warehouse: catalog tables, or JDBC tables with caller options.
+"""Publishing to the warehouse: catalog tables, or tables of an outside database with caller options.
 
 Connection options are passed per call and never stored with the table, so secrets stay
 with the caller's secret store.
 
-A catalog table is written to a folder of its own and switched over once that is complete. A
-failed write leaves the old table as it was, and a query may read the table that it replaces.
-Folders of earlier versions stay until the warehouse's own retention removes them.
+Every table is first written beside the old one, as a new version, and switched over once that is
+complete. A failed write leaves the old table as it was, and a query may read the table that it
+replaces. Several tables can be switched together. In an outside database that is one transaction,
+so readers never meet tables of different builds. In the catalog the names change one after
+another, at once but not as one step. Folders of earlier catalog versions stay until the
+warehouse's own retention removes them.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge import hadoop_fs
-from martforge.workspace import remember_made
+from martforge.workspace import discard, remember_made
 
 
 def ensure_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
@@ -24,22 +30,97 @@ def ensure_schema(spark: SparkSession, schema: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}{where}")
 
 
-def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet", jdbc_url: str | None = None,
-                    options: dict | None = None) -> None:
-    """Replace the whole content of table ``name`` with ``df``, keeping names and types."""
+def write_version(df: DataFrame, name: str, fmt: str = "parquet", jdbc_url: str | None = None,
+                  options: dict | None = None) -> str:
+    """Write the next version of table ``name`` beside it; returns the version's table or folder."""
+    version = f"{name}_{uuid.uuid4().hex[:12]}"
     if jdbc_url is not None:
-        writer = df.write.mode("overwrite").format("jdbc").option("url", jdbc_url).option("dbtable", name)
-        for k, v in (options or {}).items():
-            writer = writer.option(k, v)
-        writer.save()
-        return
+        try:
+            df.write.format("jdbc").options(url=jdbc_url, dbtable=version, **(options or {})).save()
+        except Exception:
+            drop_versions(df.sparkSession, {name: version}, jdbc_url, options)
+            raise
+        return version
     spark = df.sparkSession
     schema, _, table = name.rpartition(".")
     database = spark.catalog.getDatabase(schema or spark.catalog.currentDatabase())
     folder = f"{database.locationUri.rstrip('/')}/{table}-{uuid.uuid4().hex}"
     remember_made(folder)
     df.write.format(fmt).save(folder)
-    _switch_table(spark, name, folder, fmt)
+    return folder
+
+
+def switch_versions(spark: SparkSession, versions: dict[str, str], fmt: str = "parquet", jdbc_url: str | None = None,
+                    options: dict | None = None) -> None:
+    """Let each table name stand for its new version, all of them together."""
+    if jdbc_url is None:
+        for name, folder in versions.items():
+            _switch_table(spark, name, folder, fmt)
+        return
+    with connection(spark, jdbc_url, options) as database:
+        old = {name: f"{name}_old_{uuid.uuid4().hex[:8]}" for name in versions if _has_table(database, name)}
+        database.setAutoCommit(False)
+        _execute(database, *rename_statements(jdbc_url, [*old.items(), *[(new, name) for name, new in versions.items()]]))
+        database.commit()
+        _execute(database, *[f"DROP TABLE {name}" for name in old.values()])
+        database.commit()
+
+
+def drop_versions(spark: SparkSession, versions: dict[str, str], jdbc_url: str | None = None, options: dict | None = None) -> None:
+    """Give up new versions that were written but not switched to."""
+    if jdbc_url is None:
+        for folder in versions.values():
+            discard(spark, folder)
+        return
+    with connection(spark, jdbc_url, options) as database:
+        _execute(database, *[f"DROP TABLE {version}" for version in versions.values() if _has_table(database, version)])
+
+
+def rename_statements(jdbc_url: str, renames: list[tuple[str, str]]) -> list[str]:
+    """SQL that renames schema-qualified tables in order, in the words of the database."""
+    kind = jdbc_url.split(":")[1]
+    if kind in ("mysql", "mariadb"):  # its DDL commits at once, but one statement can rename several tables
+        return ["RENAME TABLE " + ", ".join(f"{old} TO {new}" for old, new in renames)]
+    verb = "RENAME TABLE {} TO {}" if kind == "derby" else "ALTER TABLE {} RENAME TO {}"
+    return [verb.format(old, new.rpartition(".")[2]) for old, new in renames]
+
+
+@contextmanager
+def connection(spark: SparkSession, jdbc_url: str, options: dict | None = None) -> Iterator[JavaObject]:
+    """A connection of Spark's driver to the database, rolled back unless committed."""
+    jvm = spark.sparkContext._jvm
+    settings = jvm.PythonUtils.toScalaMap({key: str(value) for key, value in (options or {}).items()})
+    jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(jdbc_url, "unused", settings)
+    database = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(jdbc_url).createConnectionFactory(jdbc).apply(-1)
+    try:
+        yield database
+    finally:
+        if not database.getAutoCommit():
+            database.rollback()
+        database.close()
+
+
+def _execute(database: JavaObject, *statements: str) -> None:
+    call = database.createStatement()
+    for statement in statements:
+        call.execute(statement)
+    call.close()
+
+
+def _has_table(database: JavaObject, name: str) -> bool:
+    schema, _, table = name.rpartition(".")
+    found = database.getMetaData().getTables(None, None, None, None)
+    while found.next():
+        if found.getString("TABLE_NAME").lower() == table.lower() and (found.getString("TABLE_SCHEM") or schema).lower() == schema.lower():
+            return True
+    return False
+
+
+def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet", jdbc_url: str | None = None,
+                    options: dict | None = None) -> None:
+    """Replace the whole content of table ``name`` with ``df``, keeping names and types."""
+    version = write_version(df, name, fmt, jdbc_url, options)
+    switch_versions(df.sparkSession, {name: version}, fmt, jdbc_url, options)
 
 
 def _switch_table(spark: SparkSession, name: str, folder: str, fmt: str) -> None:
