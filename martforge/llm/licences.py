@@ -1,9 +1,10 @@
-"""Licence scan: find paragraphs that put a text under a licence, and name its family.
+"""Licence scan: find statements that put a text under a licence, and name its family.
 
-A sparse logistic regression over words and word pairs is trained on the usual notices of
-each family, against paragraphs of other text. Its threshold is set on held-out paragraphs,
-so that text which only resembles a notice is reported as unknown. A prediction is confirmed
-if the paragraph also shares most words with one of the family's notices.
+A statement goes on over line breaks until a full stop or an empty line, as notices are often
+wrapped. A sparse logistic regression over words and word pairs is trained on the usual notices of
+each family, against statements about licences and other text. Its threshold is set on held-out
+statements, so that text which only resembles a notice is reported as unknown. A prediction is
+confirmed if the statement also holds most of one of the family's notices, word after word.
 
 Everything runs as DataFrame operations, training included.
 """
@@ -11,6 +12,7 @@ Everything runs as DataFrame operations, training included.
 from __future__ import annotations
 
 import math
+import re
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
@@ -81,19 +83,42 @@ OTHER_TEXT = [
 ]
 
 
+UNDER = re.compile(r"(?:licensed|released) under (?:the )?(.*?)\.?$", re.IGNORECASE)
+ABOUT = [
+    "How the {} differs from the {}.",
+    "The {} is shorter than the {}.",
+    "Many projects moved from the {} to the {} last year.",
+    "This is not released under the {} but sold.",
+    "Nothing here is licensed under the {} or the {}.",
+]
+
+
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda word: word != "")
 
 
 def _features(words: Column) -> Column:
     """The different words and pairs of neighbouring words."""
+    return F.array_distinct(F.concat(words, _pairs(words)))
+
+
+def _pairs(words: Column) -> Column:
     follow = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-    pairs = F.filter(F.zip_with(words, follow, lambda a, b: F.concat(a, F.lit(" "), b)), lambda pair: pair.isNotNull())
-    return F.array_distinct(F.concat(words, pairs))
+    return F.filter(F.zip_with(words, follow, lambda a, b: F.concat(a, F.lit(" "), b)), lambda pair: pair.isNotNull())
+
+
+def _texts_about_licences() -> list[str]:
+    """Statements that name licences like a notice does, but put nothing under them."""
+    short = [(family, notice) for family, notices in NOTICES.items() for notice in notices if UNDER.search(notice)]
+    denied = [f"This file is not {UNDER.search(notice)[0].lower()}" for _, notice in short]
+    names = {family: UNDER.search(notice)[1] for family, notice in short}
+    others = [*names.values()][1:] + [*names.values()][:1]
+    return denied + [text.format(*pair) for pair in zip(names.values(), others) for text in ABOUT]
 
 
 def _paragraphs(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "content"))
+    """The statements of each document, numbered from 0."""
+    return documents.select("doc_id", F.posexplode(F.split("text", r"(?<=[.!?])\s+|\n\s*\n")).alias("paragraph", "content"))
 
 
 class LicenceModel:
@@ -131,7 +156,7 @@ class LicenceModel:
 def train_licence_model(
     documents: DataFrame, sample_documents: int = 300, false_share: float = 0.001, least_probability: float = 0.9
 ) -> LicenceModel:
-    """Train on the notices, and on other text from at most `sample_documents` documents.
+    """Train on the notices, on texts about licences, and on at most `sample_documents` documents, chosen by a hash.
 
     Half of the sampled paragraphs are held out. The threshold lies above the scores of all but
     `false_share` of them, and never below `least_probability`. Sampled paragraphs that mention a
@@ -140,9 +165,9 @@ def train_licence_model(
     spark = documents.sparkSession
     families = sorted(NOTICES)
     notices = [(float(number), text) for number, family in enumerate(families, 1) for text in NOTICES[family]]
-    labelled = spark.createDataFrame(notices + [(0.0, text) for text in OTHER_TEXT], "label double, content string")
+    labelled = spark.createDataFrame(notices + [(0.0, text) for text in OTHER_TEXT + _texts_about_licences()], "label double, content string")
     sample = (
-        _paragraphs(documents.where("text IS NOT NULL").limit(sample_documents))
+        _paragraphs(documents.where("text IS NOT NULL").orderBy(F.xxhash64("doc_id")).limit(sample_documents))
         .where(~F.lower("content").rlike("licen[cs]e|copyright|permission"))
         .select(F.lit(0.0).alias("label"), "content", (F.xxhash64("content") % 2 == 0).alias("held"))
     ).cache()
@@ -153,8 +178,8 @@ def train_licence_model(
         "weight", F.lit(100.0) / F.count(F.lit(1)).over(Window.partitionBy("label"))
     )
     vectorizer = CountVectorizer(inputCol="features", outputCol="vector", binary=True, minDF=1.0, vocabSize=1 << 14)
-    # The vocabulary holds what notices say; other text is known by the lack of it.
-    counter = vectorizer.fit(rows.where("label > 0"))
+    # The vocabulary holds what is said of licences; other text is known by the lack of it.
+    counter = vectorizer.fit(labelled.select(_features(_words(F.col("content"))).alias("features")))
     fitted = LogisticRegression(
         featuresCol="vector", weightCol="weight", family="multinomial", elasticNetParam=0.5, regParam=0.002, maxIter=60,
         standardization=False,
@@ -197,27 +222,29 @@ def _scored(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
     )
 
 
-def scan_licences(documents: DataFrame, model: LicenceModel | None = None, min_shared: float = 0.6) -> DataFrame:
+def scan_licences(documents: DataFrame, model: LicenceModel | None = None, min_shared: float = 0.7) -> DataFrame:
     """Name the licence family of each document.
 
     Takes `doc_id, text`; other columns are ignored. Without a model, one is trained on the
     given documents. Returns one row for each input row that has an id: `doc_id`, `family`,
-    `probability` of the family against the unknown class, `shared` (share of common words
-    with the family's closest notice) and `paragraph`, its number from 0. If a document has
+    `probability` of the family against the unknown class, `shared` (share of the
+    family's closest notice that the statement holds, in pairs of neighbouring words) and
+    `paragraph`, the statement's number from 0. If a document has
     several notices, the most probable one counts. The family is `unknown` where a likely
-    notice shares less than `min_shared` with every template, and NULL where no paragraph
-    looks like a notice; a NULL or empty text has none. Repeated rows give one row.
+    notice holds less than `min_shared` of every template, and NULL where no statement
+    looks like a notice; a NULL or empty text has none. Repeated rows give one row, an empty
+    table none.
     """
     documents = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     model = model or train_licence_model(documents)
     has_cue = lambda text: reduce(Column.__or__, [F.lower(text).contains(cue) for cue in model.cues()], F.lit(False))
     likely = _scored(_paragraphs(documents.where(has_cue(F.col("text")))).where(has_cue(F.col("content"))), model)
-    words = F.array_distinct(_words(F.col("content")))
+    pairs = _pairs(_words(F.col("content")))
     shared = []
     for family, notices in NOTICES.items():
         for notice in notices:
-            template = F.array_distinct(_words(F.lit(notice)))
-            common = F.size(F.array_intersect(words, template)) / F.greatest(F.size(words), F.size(template))
+            template = F.array_distinct(_pairs(_words(F.lit(notice))))
+            common = F.size(F.array_intersect(pairs, template)) / F.size(template)
             shared.append(F.when(F.col("family") == family, common).otherwise(0.0))
     best = (
         likely.where(F.col("score") >= model.least)

@@ -25,17 +25,21 @@ from martforge.tables import read_table
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 LOT_DOCUMENTS = 20_000
 
 
 @lru_cache(maxsize=2)
 def load_encoder(path: str):
-    """The byte-level BPE of a rank file, one `base64(token) rank` a line."""
+    """The byte-level BPE of a rank file, one `base64(token) rank` a line.
+
+    The vocabulary's one special token follows the ranked ones and may stand in a text.
+    """
     import tiktoken
 
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("ranks", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def cut_points(size: int, capacity: int) -> list[int]:
@@ -58,7 +62,7 @@ def tokenised_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_i
             for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
                 text = text or ""
                 if text not in known:
-                    ids = np.array([*encoder.encode_ordinary(text), end_id], dtype="<u4")
+                    ids = np.array([*encoder.encode(text, allowed_special="all"), end_id], dtype="<u4")
                     cuts = cut_points(len(ids), capacity)
                     known[text] = [
                         (piece, start, end - start, zlib.crc32(ids[start:end]))

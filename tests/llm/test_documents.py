@@ -1,10 +1,12 @@
 import hashlib
 import os
 import re
+import textwrap
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+from tokenizers import Tokenizer
 
 from martforge.llm import chat, fingerprints, licences, near_duplicates, packing, pieces, quality
 from tests.llm.rows import SCHEMA, by_id, documents, words
@@ -82,7 +84,6 @@ def test_links_match_the_similarity_of_all_pairs(spark, monkeypatch):
 
 
 def test_sequences_are_full_and_without_gaps(spark):
-    from tokenizers import Tokenizer
 
     rows = documents()
     placed = packing.pack_documents(spark.createDataFrame(rows, SCHEMA), tokenizer("byte_bpe_50k.tiktoken"), capacity=200).toPandas()
@@ -170,6 +171,50 @@ def test_held_out_notices_are_recognised(spark):
     plain = documents(n=40)
     rows = [(i, f"Some words first.\n{text}" if text else text, None, "", 0, "") for i, (text, _) in held_out.items()]
     rows += [(100 + row[0], *row[1:]) for row in plain]
-    got = by_id(licences.scan_licences(spark.createDataFrame(rows, SCHEMA), min_shared=0.5))
+    got = by_id(licences.scan_licences(spark.createDataFrame(rows, SCHEMA)))
     assert {i: got[i].family for i in held_out} == {i: family for i, (_, family) in held_out.items()}
     assert all(got[100 + row[0]].family is None for row in plain)
+
+
+# The opening words of usual licence texts, as they stand in files.
+STANDARD_NOTICES = {
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
+    "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software.",
+    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+    "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.",
+    "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+    "License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
+}
+ABOUT_LICENCES = [
+    "We explain how the MIT license differs from the GPL.",
+    "This code is not licensed under the MIT license.",
+    "Permission is granted by the teacher, and the general public may come free of charge.",
+    "The Apache License is longer than the BSD License.",
+]
+
+
+def test_standard_notices_are_recognised_and_texts_about_licences_are_not(spark):
+    texts = {}
+    for family, notice in STANDARD_NOTICES.items():
+        texts[f"{family} as one line"] = (f"Copyright 2020 A. Writer\n\n{notice}", family)
+        wrapped = "\n".join(textwrap.fill(part, 72) for part in notice.split("\n\n"))
+        texts[f"{family} wrapped"] = (f"Some words first.\n\n{wrapped}", family)
+    texts["with a pointer"] = ("Copyright (c) A. Writer. Licensed under the MIT license. See the LICENSE file for details.", "MIT")
+    texts |= {text: (text, None) for text in ABOUT_LICENCES}
+    rows = [(i, text, None, "", 0, "") for i, (text, _) in enumerate(texts.values())]
+    rows += [(100 + row[0], *row[1:]) for row in documents(n=40)]
+    got = by_id(licences.scan_licences(spark.createDataFrame(rows, SCHEMA)))
+    found = {name: got[i].family for i, name in enumerate(texts)}
+    assert {name: None if family == "unknown" else family for name, family in found.items()} == {
+        name: family for name, (_, family) in texts.items()
+    }
+
+
+def test_ids_equal_those_of_the_vocabularys_own_tokeniser():
+    reference = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    encoder = packing.load_encoder(tokenizer("byte_bpe_50k.tiktoken"))
+    for text in ["a<|endoftext|>b", "<|endoftext|><|endoftext|>", "<|endoftext", "  x\n\n é 12", *[row[1] or "" for row in documents()]]:
+        assert encoder.encode(text, allowed_special="all") == reference.encode(text, add_special_tokens=False).ids
