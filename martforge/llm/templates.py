@@ -141,7 +141,7 @@ def drop_recurring_lines(
         Which documents hold it is told for the first `min_documents` of them. A line with more
         makes its template recur anyway.
         """
-        rows, codes, holders = [np.empty(0, _LINE)], [np.empty(0, np.uint16)], [np.empty(0, np.uint32)]
+        rows, codes, holders = [np.empty(0, _LINE)], [np.empty(0, np.uint32)], [np.empty(0, np.uint32)]
         n_before = 0
         for ids, part in ordered_portions(block):
             lines = _Lines(part, min_words)
@@ -157,7 +157,7 @@ def drop_recurring_lines(
             found["leaf"], found["line"], found["first_id"] = lines.leaves[pick], lines.lines[pick], ids[lines.text[pick]]
             found["documents"], found["words"] = counts, lines.sizes[pick]
             rows.append(found)
-            codes.append(slices((lines.words >> np.uint64(48)).astype(np.uint16), lines.first[pick], lines.sizes[pick]))
+            codes.append(slices((lines.words >> np.uint64(32)).astype(np.uint32), lines.first[pick], lines.sizes[pick]))
         rows, codes, holders = np.concatenate(rows), np.concatenate(codes), np.concatenate(holders)
         begins = np.cumsum(rows["words"], dtype=np.int64) - rows["words"]
         told = np.minimum(rows["documents"], min_documents)
@@ -179,7 +179,7 @@ def drop_recurring_lines(
     def grow_trees(bucket: pa.Table) -> pa.Table:
         """Parse the leaves that enough documents reach; answer with lines of recurring templates."""
         cells = bucket["lines"].to_pylist()
-        rows, codes = joined(bucket["lines"], _LINE), joined(bucket["codes"], "<u2")
+        rows, codes = joined(bucket["lines"], _LINE), joined(bucket["codes"], "<u4")
         begins = np.cumsum(rows["words"], dtype=np.int64) - rows["words"]
         told = np.minimum(rows["documents"], min_documents)
         told_from = np.cumsum(told, dtype=np.int64) - told
