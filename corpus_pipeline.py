@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm.near_duplicates import link_documents
@@ -21,23 +21,36 @@ from martforge.tables import read_table
 from martforge.workspace import fresh_dir
 
 
+def _identity(docs: DataFrame) -> Column:
+    """The id of each row; one without an id is known by its text, which gives it a negative id."""
+    return F.coalesce(docs["doc_id"].cast("bigint"), F.xxhash64(docs["text"]).bitwiseOR(F.lit(-(2**63)).cast("bigint")))
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", _identity(docs))
+
+
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """All rows but those with an unwanted id; rows without an id stay."""
-    return docs.join(unwanted.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """All rows but those that an operator, given the identified documents, doesn't want."""
+    unwanted = unwanted.select(F.col("doc_id").alias("unwanted_id"))
+    return docs.join(unwanted, _identity(docs) == unwanted["unwanted_id"], "left_anti")
 
 
 def _with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """The documents with new texts. Rows that share an id also share the other columns of one of them."""
-    others = docs.drop("text", "n_chars").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "same_id")
-    changed = texts.select("doc_id", F.col("kept_text").alias("text"), F.length("kept_text").alias("new_length"))
-    joined = changed.join(others, F.col("doc_id").eqNullSafe(F.col("same_id")))
-    lengths = {field.name: F.col("new_length").cast(field.dataType) for field in docs.schema if field.name == "n_chars"}
-    return joined.select([lengths.get(name, F.col(name)).alias(name) for name in docs.columns])
+    kept = [name for name in docs.columns if name not in ("text", "n_chars")]
+    old = docs.dropDuplicates(["doc_id"]).select(F.struct(*[docs[name] for name in kept]).alias("old"))
+    new = texts.select(F.struct("doc_id", F.col("kept_text").alias("text"), F.length("kept_text").alias("n_chars")).alias("new"))
+    joined = new.join(old, F.col("new.doc_id").eqNullSafe(F.col("old.doc_id")))
+    return joined.select([
+        F.col("old" if field.name in kept else "new").getField(field.name).cast(field.dataType).alias(field.name)
+        for field in docs.schema
+    ])
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are long enough, not repetitive, and more than their host's boilerplate."""
-    return _without(docs, judge_documents(docs).where("NOT kept"))
+    return _without(docs, judge_documents(_identified(docs)).where("NOT kept"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +60,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    return _without(docs, link_documents(docs).where("class_id != doc_id"))
+    return _without(docs, link_documents(_identified(docs)).where("class_id != doc_id"))
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

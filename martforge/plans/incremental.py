@@ -42,7 +42,10 @@ def extract_changes(store_txn: DataFrame, watermark_us: int) -> DataFrame:
 
 def run_extract(spark: SparkSession, store_txn: DataFrame, staging_root: str, log: str, load_date,
                 default: dt.datetime = DEFAULT_WATERMARK, source: str = "SB") -> DataFrame:
-    """Extract rows changed since the watermark, merge them into staging, then advance the watermark."""
+    """Extract rows changed since the watermark, merge them into staging, then advance the watermark.
+
+    If nothing is staged yet, the whole table is.
+    """
     w = read_watermark_us(spark, log, default)
     changes = cut_lineage(extract_changes(store_txn, w))
     newest = changes.select(F.max(F.unix_micros("updated_at"))).first()[0]
@@ -53,6 +56,8 @@ def run_extract(spark: SparkSession, store_txn: DataFrame, staging_root: str, lo
         stored = read_snapshot(spark, staging_root, source).select(changes.columns)
         unchanged = stored.join(staged.select("app_transaction_id"), "app_transaction_id", "left_anti")
         staged = unchanged.unionByName(staged)
+    else:  # the first extract: rows from before the watermark are staged too
+        staged = latest_per_key(["app_transaction_id"], ["updated_at"])(store_txn)
     write_snapshot(staged, staging_root, source, load_date)
     commit = spark.createDataFrame([(int(time.time() * 1000), int(newest))], WATERMARK_SCHEMA)
     commit.coalesce(1).write.mode("append").json(log)

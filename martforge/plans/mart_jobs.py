@@ -119,10 +119,16 @@ def latest_stopped_job(events: DataFrame) -> str | None:
 
 def resume_stage_after_stop_from_tables(spark: SparkSession, root: str, stopped_job: str | None = None,
                                         load_date=DEFAULT_LOAD_DATE) -> DataFrame:
+    """Stage what the stopped job finished, as it did, then resume it in the same staging folder."""
     t, mart = Tables(spark, root), new_mart(spark, "resume")
     history = t.load_events
     job = stopped_job or latest_stopped_job(history)
     sources = staging.configured_sources(t.feed_sources)
+    finished = {r.source for r in staging.prior_status(history, job).where("prior_status = 'Succeed'").collect()}
+    staging.stage_sources(
+        spark, [source for source in sources if source.name in finished], staging.table_readers(t), mart.staging_root,
+        mart.audit, load_date, job,
+    )
     return staging.resume_stage(
         spark, sources, staging.table_readers(t), mart.staging_root, mart.audit, history, job, load_date
     )

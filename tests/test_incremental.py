@@ -17,7 +17,7 @@ def test_rerun_extracts_nothing_new_and_stages_every_row_once(spark, root):
     assert w == store.selectExpr("max(unix_micros(updated_at))").first()[0]
     assert run_extract(spark, store, f"{work}/staging", f"{work}/wm", "2024-07-02").count() == 0
     staged = read_snapshot(spark, f"{work}/staging", "SB")
-    assert staged.count() == n and staged.select("app_transaction_id").distinct().count() == n
+    assert staged.count() == store.count() == staged.select("app_transaction_id").distinct().count()
 
 
 def test_the_watermark_reaches_the_scan(spark, root):
