@@ -1,7 +1,9 @@
 """N-gram Jaccard join: link documents whose five-word shingles are at least 80 % the same.
 
 MinHash bands bring together documents that may be similar; connected bands make groups.
-Within a group, every pair is compared by MinHash values a few at a time. A pair is dropped
+A group is compared as a whole or band by band, whichever takes fewer comparisons: copies share
+most of their bands, while pages with a common template form long chains of few common ones.
+Pairs are compared by MinHash values a few at a time. A pair is dropped
 as soon as the posterior probability that it reaches the threshold is negligible. The exact
 similarity of the shingle sets decides the rest.
 """
@@ -133,6 +135,29 @@ def linked_pairs(texts: list[str], sides: np.ndarray, threshold: float) -> Itera
             yield i, others
 
 
+def compared_together(bands: DataFrame, groups: DataFrame) -> DataFrame:
+    """Where each document meets those that it is compared with.
+
+    Takes the `doc_id, band_no, band` of documents and the `doc_id, component` of those in groups.
+    Returns `doc_id, place, band_no` and `n_parts`, the number of parts that a large place is cut into.
+    The place is the component, with a `band_no` of -1, or each of the document's bands.
+    """
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n_documents"))
+    shared = bands.join(groups, "doc_id")
+    counts = shared.groupBy("component", "band_no", "band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    plans = counts.groupBy("component").agg(F.sum(F.col("n").cast("double") * F.col("n")).alias("by_band")).join(sizes, "component")
+    by_band = F.col("by_band") < F.col("n_documents").cast("double") * F.col("n_documents")
+    parts = F.ceil(F.col("n") / TILE).cast("int").alias("n_parts")
+    whole = plans.where(~by_band).select("component", F.col("n_documents").alias("n"))
+    in_bands = counts.join(plans.where(by_band).select("component"), "component")
+    return (
+        groups.join(whole, "component").select("doc_id", F.col("component").alias("place"), F.lit(-1).alias("band_no"), parts)
+        .unionByName(
+            shared.join(in_bands, ["component", "band_no", "band"]).select("doc_id", F.col("band").alias("place"), "band_no", parts)
+        )
+    )
+
+
 def link_documents(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Give each document its class of near duplicates and the number of its links.
 
@@ -143,51 +168,56 @@ def link_documents(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     sequence of words) and `n_links` (linked documents, copies included).
 
     Texts of one to four words are one shingle. Texts without words, NULL among them, are
-    linked to nothing. Rows without an id can't be named and are left out; of rows with the
-    same id, the one with the smallest class counts.
+    linked to nothing. Rows without an id can't be named and are left out. Rows that are there
+    twice count once; of different texts with the same id, only one is compared.
 
-    Copies are compared once. A group of more than 2,000 different texts is compared in tiles
-    of 2,000 by 2,000, each a task of its own.
+    Copies are compared once. Where more than 2,000 different texts meet, they are compared in
+    tiles of 2,000 by 2,000, each a task of its own. An empty table gives no rows.
     """
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     signed = cut_lineage(documents.mapInArrow(sign, _SIGNED))
     content = ["content_a", "content_b"]
     full = signed.where(F.size("bands") > 0)
-    distinct = full.groupBy(*content).agg(F.min("doc_id").alias("copy_of"), F.count(F.lit(1)).alias("n_copies"))
+    distinct = full.groupBy(*content).agg(F.min("doc_id").alias("copy_of"), F.count_distinct("doc_id").alias("n_copies"))
     distinct = cut_lineage(distinct)
 
-    bands = full.join(distinct.select(F.col("copy_of").alias("doc_id"), *content), ["doc_id", *content]).select(
-        "doc_id", F.explode("bands").alias("band")
-    )
+    originals = full.join(distinct.select(F.col("copy_of").alias("doc_id"), *content), ["doc_id", *content])
+    originals = originals.dropDuplicates(["doc_id"]).select("doc_id", "bands")
+    bands = originals.select("doc_id", F.posexplode("bands").alias("band_no", "band"))
     lowest = bands.groupBy("band").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"))
     together = bands.join(lowest.where("lowest < highest"), "band").select("doc_id", "lowest").where("doc_id != lowest")
-    groups = connected_components(together.distinct())
+    groups = cut_lineage(connected_components(together.distinct()).withColumnRenamed("node", "doc_id"))
 
-    tiles = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("n_parts"))
     part = F.pmod(F.xxhash64("doc_id"), "n_parts").cast("int")
     dealt = (
-        groups.join(tiles, "component")
-        .withColumnRenamed("node", "doc_id")
+        compared_together(bands, groups)
         .withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-        .select("doc_id", "component", "part", F.least("part", "other").alias("tile_a"), F.greatest("part", "other").alias("tile_b"))
+        .select("doc_id", "place", "band_no", "part", F.least("part", "other").alias("tile_a"), F.greatest("part", "other").alias("tile_b"))
         .join(distinct.select(F.col("copy_of").alias("doc_id"), "n_copies"), "doc_id")
+        .join(originals, "doc_id")
         .join(documents, "doc_id")
     )
 
     def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id")
+        tile = tile.take(np.unique(tile["doc_id"].to_numpy(), return_index=True)[1])
         ids, copies = tile["doc_id"].to_numpy(), tile["n_copies"].to_numpy()
         sides = (tile["part"].to_numpy() != tile["tile_a"].to_numpy()).astype(np.int8)
         links, label = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
+        band_no = tile["band_no"][0].as_py()
+        bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), BANDS)
         for i, others in linked_pairs(tile["text"].to_pylist(), sides, threshold):
+            if band_no >= 0:  # a pair counts only in the first band that both have
+                others = others[(bands[others] == bands[i]).argmax(axis=1) == band_no]
+                if not len(others):
+                    continue
             links[i] += copies[others].sum()
             links[others] += copies[i]
             joined = np.unique(np.append(label[others], label[i]))
             label[np.isin(label, joined)] = joined[0]
         return pa.table({"doc_id": ids, "n_links": links, "label": ids[label]})
 
-    linked = dealt.groupBy("component", "tile_a", "tile_b").applyInArrow(compare, _LINKS)
+    linked = dealt.groupBy("place", "band_no", "tile_a", "tile_b").applyInArrow(compare, _LINKS)
     linked = cut_lineage(linked)
     classes = connected_components(linked.select("doc_id", "label"))
     counts = linked.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))

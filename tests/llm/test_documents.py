@@ -4,6 +4,7 @@ import re
 import textwrap
 from collections import Counter
 from itertools import combinations
+from random import Random
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -83,6 +84,35 @@ def test_links_match_the_similarity_of_all_pairs(spark, monkeypatch):
     assert {i: (row.class_id, row.n_links) for i, row in got.items()} == {i: (classes[i], links[i]) for i in sets}
 
 
+def test_pages_with_a_common_template_are_compared_band_by_band(spark):
+    """A chain of 3 bands of 40 documents each, and a group of copies that share all bands."""
+    chain = [(i, band, 100 * band + i // 40 + band) for i in range(120) for band in range(3)]
+    copies = [(i, band, -band - 1) for i in range(200, 230) for band in range(3)]
+    bands = spark.createDataFrame(chain + copies, "doc_id bigint, band_no int, band bigint")
+    groups = spark.createDataFrame([(i, 0) for i in range(120)] + [(i, 200) for i in range(200, 230)], "doc_id bigint, component bigint")
+    places = near_duplicates.compared_together(bands.where("doc_id >= 200 OR band_no = doc_id % 3"), groups).collect()
+    assert {(r.place, r.band_no) for r in places if r.doc_id >= 200} == {(200, -1)}
+    met = Counter((r.place, r.band_no) for r in places if r.doc_id < 200)
+    assert all(band_no >= 0 for _, band_no in met) and sum(n * n for n in met.values()) < 120 * 120 / 4
+
+
+def test_links_are_the_same_band_by_band(spark, monkeypatch):
+    """Documents that share part of their text with the next ones, so that they form long chains."""
+    chance = Random(3)
+    text = [f"w{i}" for i in range(3000)]
+    rows = [(i, " ".join(text[i * 12 : i * 12 + 120]), None, "", 0, "") for i in range(200)]
+    rows += [(500 + i, " ".join(w if chance.random() > 0.01 else "x" for w in text[i * 12 : i * 12 + 120]), None, "", 0, "") for i in range(0, 200, 3)]
+    rows += [rows[0], rows[3]]
+    sets = {doc_id: {tuple(words(text)[i : i + 5]) for i in range(116)} for doc_id, text, *_ in rows}
+    links = Counter()
+    for a, b in combinations(sets, 2):
+        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            links.update((a, b))
+    monkeypatch.setattr(near_duplicates, "TILE", 7)
+    got = by_id(near_duplicates.link_documents(spark.createDataFrame(rows, SCHEMA)))
+    assert {i: row.n_links for i, row in got.items()} == {i: links[i] for i in sets}
+
+
 def test_sequences_are_full_and_without_gaps(spark):
 
     rows = documents()
