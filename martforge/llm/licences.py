@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.tables import read_table
+from martforge.workspace import cut_lineage
 
 UNKNOWN = "unknown"
 
@@ -210,14 +211,14 @@ def _scored(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
         "feature string, family string, weight double",
     )
     offsets = F.create_map(*[F.lit(x) for pair in model.offsets.items() for x in pair])
-    found = paragraphs.select("doc_id", "paragraph", "content", F.explode(_features(_words(F.col("content")))).alias("feature"))
+    found = paragraphs.select("doc_id", "paragraph", F.explode(_features(_words(F.col("content")))).alias("feature"))
     # The weights are bounded by the vocabulary of the notices.
     return (
         found.join(F.broadcast(table), "feature")
-        .groupBy("doc_id", "paragraph", "content", "family")
+        .groupBy("doc_id", "paragraph", "family")
         .agg(F.sum("weight").alias("score"))
         .withColumn("score", F.col("score") + offsets[F.col("family")])
-        .groupBy("doc_id", "paragraph", "content")
+        .groupBy("doc_id", "paragraph")
         .agg(F.max_by("family", F.struct("score", "family")).alias("family"), F.max("score").alias("score"))
     )
 
@@ -238,7 +239,11 @@ def scan_licences(documents: DataFrame, model: LicenceModel | None = None, min_s
     documents = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     model = model or train_licence_model(documents)
     has_cue = lambda text: reduce(Column.__or__, [F.lower(text).contains(cue) for cue in model.cues()], F.lit(False))
-    likely = _scored(_paragraphs(documents.where(has_cue(F.col("text")))).where(has_cue(F.col("content"))), model)
+    scored = _scored(_paragraphs(documents.where(has_cue(F.col("text")))).where(has_cue(F.col("content"))), model)
+    # Few statements are likely notices, so only theirs are the texts that move.
+    likely = cut_lineage(scored.where(F.col("score") >= model.least))
+    noticed = documents.join(likely.select("doc_id").distinct(), "doc_id", "left_semi")
+    likely = _paragraphs(noticed).join(likely, ["doc_id", "paragraph"])
     pairs = _pairs(_words(F.col("content")))
     shared = []
     for family, notices in NOTICES.items():
@@ -247,8 +252,7 @@ def scan_licences(documents: DataFrame, model: LicenceModel | None = None, min_s
             common = F.size(F.array_intersect(pairs, template)) / F.size(template)
             shared.append(F.when(F.col("family") == family, common).otherwise(0.0))
     best = (
-        likely.where(F.col("score") >= model.least)
-        .withColumn("shared", F.greatest(*shared))
+        likely.withColumn("shared", F.greatest(*shared))
         .groupBy("doc_id")
         .agg(F.max(F.struct("score", "shared", "family", "paragraph")).alias("best"))
     )
