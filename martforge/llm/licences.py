@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.tables import read_table
-from martforge.workspace import cut_lineage
 
 UNKNOWN = "unknown"
 
@@ -108,6 +107,12 @@ def _pairs(words: Column) -> Column:
     return F.filter(F.zip_with(words, follow, lambda a, b: F.concat(a, F.lit(" "), b)), lambda pair: pair.isNotNull())
 
 
+def _plain_pairs(notice: str) -> list[str]:
+    """The different pairs of neighbouring words of a notice, as `_pairs` has them for a column."""
+    words = re.findall("[a-z0-9]+", notice.lower())
+    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+
+
 def _texts_about_licences() -> list[str]:
     """Statements that name licences like a notice does, but put nothing under them."""
     short = [(family, notice) for family, notices in NOTICES.items() for notice in notices if UNDER.search(notice)]
@@ -211,14 +216,17 @@ def _scored(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
         "feature string, family string, weight double",
     )
     offsets = F.create_map(*[F.lit(x) for pair in model.offsets.items() for x in pair])
-    found = paragraphs.select("doc_id", "paragraph", F.explode(_features(_words(F.col("content")))).alias("feature"))
+    # What a statement has in common with any notice is all that its confirmation needs of the text.
+    noticed = sorted({pair for notices in NOTICES.values() for notice in notices for pair in _plain_pairs(notice)})
+    held = F.array_intersect(_pairs(_words(F.col("content"))), F.array(*map(F.lit, noticed)))
+    found = paragraphs.select("doc_id", "paragraph", held.alias("held"), F.explode(_features(_words(F.col("content")))).alias("feature"))
     # The weights are bounded by the vocabulary of the notices.
     return (
         found.join(F.broadcast(table), "feature")
-        .groupBy("doc_id", "paragraph", "family")
+        .groupBy("doc_id", "paragraph", "held", "family")
         .agg(F.sum("weight").alias("score"))
         .withColumn("score", F.col("score") + offsets[F.col("family")])
-        .groupBy("doc_id", "paragraph")
+        .groupBy("doc_id", "paragraph", "held")
         .agg(F.max_by("family", F.struct("score", "family")).alias("family"), F.max("score").alias("score"))
     )
 
@@ -239,20 +247,16 @@ def scan_licences(documents: DataFrame, model: LicenceModel | None = None, min_s
     documents = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     model = model or train_licence_model(documents)
     has_cue = lambda text: reduce(Column.__or__, [F.lower(text).contains(cue) for cue in model.cues()], F.lit(False))
-    scored = _scored(_paragraphs(documents.where(has_cue(F.col("text")))).where(has_cue(F.col("content"))), model)
-    # Few statements are likely notices, so only theirs are the texts that move.
-    likely = cut_lineage(scored.where(F.col("score") >= model.least))
-    noticed = documents.join(likely.select("doc_id").distinct(), "doc_id", "left_semi")
-    likely = _paragraphs(noticed).join(likely, ["doc_id", "paragraph"])
-    pairs = _pairs(_words(F.col("content")))
+    likely = _scored(_paragraphs(documents.where(has_cue(F.col("text")))).where(has_cue(F.col("content"))), model)
     shared = []
     for family, notices in NOTICES.items():
         for notice in notices:
-            template = F.array_distinct(_pairs(_words(F.lit(notice))))
-            common = F.size(F.array_intersect(pairs, template)) / F.size(template)
+            template = _plain_pairs(notice)
+            common = F.size(F.array_intersect("held", F.array(*map(F.lit, template)))) / len(template)
             shared.append(F.when(F.col("family") == family, common).otherwise(0.0))
     best = (
-        likely.withColumn("shared", F.greatest(*shared))
+        likely.where(F.col("score") >= model.least)
+        .withColumn("shared", F.greatest(*shared))
         .groupBy("doc_id")
         .agg(F.max(F.struct("score", "shared", "family", "paragraph")).alias("best"))
     )
