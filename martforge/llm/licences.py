@@ -218,7 +218,7 @@ def _scored(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
     offsets = F.create_map(*[F.lit(x) for pair in model.offsets.items() for x in pair])
     # What a statement has in common with any notice is all that its confirmation needs of the text.
     noticed = sorted({pair for notices in NOTICES.values() for notice in notices for pair in _plain_pairs(notice)})
-    held = F.array_intersect(_pairs(_words(F.col("content"))), F.array(*map(F.lit, noticed)))
+    held = F.array_distinct(F.filter(_pairs(_words(F.col("content"))), lambda pair: pair.isin(noticed)))
     found = paragraphs.select("doc_id", "paragraph", held.alias("held"), F.explode(_features(_words(F.col("content")))).alias("feature"))
     # The weights are bounded by the vocabulary of the notices.
     return (
