@@ -28,10 +28,16 @@ VALUES = "bucket bigint, block bigint, hashes binary"
 
 
 def in_blocks(documents: DataFrame) -> tuple[DataFrame, int]:
-    """The documents with their `block` number, and a fitting number of buckets."""
+    """The documents with their `block` number, and a fitting number of buckets.
+
+    Rows with the same id are in one block; those without an id are spread by their text.
+    """
     size = text_bytes(documents)
     order = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id")
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(group_count(size, BLOCK_BYTES))).alias("block")
+    block = F.pmod(
+        F.when(F.col("doc_id") == NO_ID, F.xxhash64("text")).otherwise(F.xxhash64("doc_id")),
+        F.lit(group_count(size, BLOCK_BYTES)),
+    ).alias("block")
     return documents.select(order, "text").select(block, "doc_id", "text"), group_count(size, BUCKET_BYTES)
 
 

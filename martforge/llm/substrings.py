@@ -10,6 +10,7 @@ its own by `suffixes`.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ from martforge.tables import read_table
 
 LENGTH = 100
 ANCHOR = 32
+# Suffixes of a longer text are searched for anchors in sections; places in one fit into 28 bits.
+SECTION = 8 << 20
 _PLACE = np.uint64((1 << 28) - 1)
 
 _RUN = np.dtype([("doc_id", "<i8"), ("start", "<i8"), ("end", "<i8")])
@@ -47,25 +50,45 @@ _REPEATS = "block bigint, repeats binary"
 
 def _stretches(batch: TextBatch, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First suffix, end and anchor hash of each stretch of suffixes with a common anchor."""
-    size = len(batch.data)
-    if size < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
-    starts = np.arange(size - ANCHOR + 1)
-    anchors = run_hash(sums, starts, starts + ANCHOR)
-    smallest = (anchors & ~_PLACE) | starts.astype(np.uint64)
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
+    for start in range(0, len(batch.data) - LENGTH + 1, SECTION):
+        found.append(_section_stretches(batch, sums, start, min(start + SECTION + LENGTH - 1, len(batch.data))))
+    first, end, anchors = map(np.concatenate, zip(*found))
+    return first, end, anchors
+
+
+def _section_stretches(batch: TextBatch, sums: np.ndarray, start: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stretches of the suffixes whose first LENGTH bytes lie between two places."""
+    places = np.arange(end - start - ANCHOR + 1)
+    anchors = run_hash(sums, start + places, start + places + ANCHOR)
+    smallest = (anchors & ~_PLACE) | places.astype(np.uint64)
     width, reached = LENGTH - ANCHOR + 1, 1
     while reached < width:
         step = min(reached, width - reached)
         smallest = np.minimum(smallest[:-step], smallest[step:])
         reached += step
     place = (smallest & _PLACE).astype(np.int64)
-    text_end = np.repeat(batch.starts + batch.sizes, batch.sizes + 1)[: len(place)]
-    place[np.arange(len(place)) + LENGTH > text_end] = -1
+    suffixes = start + np.arange(len(place))
+    text = np.searchsorted(batch.starts, suffixes, "right") - 1
+    place[suffixes + LENGTH > (batch.starts + batch.sizes)[text]] = -1
     bounds = runs_of(place)
-    first, end = bounds[:-1], bounds[1:]
+    first, last = bounds[:-1], bounds[1:]
     whole = place[first] >= 0
     # Runs break between texts, because the last suffixes of a text are shorter than LENGTH.
-    return first[whole], end[whole], anchors[place[first[whole]]]
+    return start + first[whole], start + last[whole], anchors[place[first[whole]]]
+
+
+def _placed_portions(block: pa.Table) -> Iterator[tuple[np.ndarray, TextBatch, np.ndarray]]:
+    """Ids and texts of a block, and how many bytes earlier rows with the same id take up."""
+    last_id, taken = None, 0
+    for ids, part in ordered_portions(block):
+        batch = TextBatch(part)
+        first = np.searchsorted(ids, ids)
+        before = batch.starts - batch.starts[first]
+        if ids[0] == last_id:
+            before[first == 0] += taken
+        last_id, taken = ids[-1], before[-1] + batch.sizes[-1] + 1
+        yield ids, batch, before
 
 
 def _runs(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -83,7 +106,8 @@ def remove_repeated_substrings(documents: DataFrame, texts: bool = False) -> Dat
     judged on the input, not on what is left. Returns for each row `doc_id`, `n_bytes`,
     `n_removed`, `n_spans` (the removed runs) and `kept_sha256`. With `texts`, the column
     `kept_text` follows, in which a character that lost some of its bytes is left out. A NULL
-    text is empty. Ids must be unique: rows with the same id count as one document.
+    text is empty, and an empty table gives no rows. Rows with the same id, or without one, are
+    told apart: they count as consecutive documents.
     """
     blocks, n_buckets = in_blocks(documents)
 
@@ -98,8 +122,7 @@ def remove_repeated_substrings(documents: DataFrame, texts: bool = False) -> Dat
         """Send the text around shared anchors, equal stretches of a block only once."""
         shared = received_values(replies)
         stretches, contents, data, known = [], [], [], 0
-        for ids, part in ordered_portions(block):
-            batch = TextBatch(part)
+        for ids, batch, before in _placed_portions(block):
             sums = batch.byte_sums()
             first, end, anchors = _stretches(batch, sums)
             ours = find(shared, address(anchors, n_buckets)) >= 0
@@ -107,7 +130,7 @@ def remove_repeated_substrings(documents: DataFrame, texts: bool = False) -> Dat
             text = np.searchsorted(batch.starts, first, "right") - 1
             rows = np.empty(len(first), dtype=_STRETCH)
             rows["anchor"], rows["doc_id"] = anchors, ids[text]
-            rows["start"], rows["count"] = first - batch.starts[text], end - first
+            rows["start"], rows["count"] = first - batch.starts[text] + before[text], end - first
             stretches.append(rows)
             contents.append(run_hash(sums, first, end + LENGTH - 1))
             data.append(slices(batch.data, first, end - first + LENGTH - 1))
@@ -143,7 +166,8 @@ def remove_repeated_substrings(documents: DataFrame, texts: bool = False) -> Dat
         sizes = rows["count"] + LENGTH - 1
         at = np.cumsum(sizes) - sizes
         content = mix(slice_hashes(data, sizes) + rows["anchor"])
-        order = np.lexsort((rows["start"], rows["doc_id"]))
+        # Only rows without an id can have the same one in several blocks.
+        order = np.lexsort((rows["start"], bucket["block"].to_numpy()[owner], rows["doc_id"]))
         rows, owner, at, sizes, content = rows[order], owner[order], at[order], sizes[order], content[order]
         # Equal stretches of different blocks: all but the first repeat it as a whole.
         is_first = np.zeros(len(rows), dtype=bool)
@@ -180,11 +204,13 @@ def remove_repeated_substrings(documents: DataFrame, texts: bool = False) -> Dat
         runs = joined(replies["repeats"], _RUN)
         runs = runs[np.argsort(runs["doc_id"], kind="stable")]
         parts = [pa.table({name: pa.array([], kind) for name, kind in _arrow(schema)})]
-        for ids, part in ordered_portions(block):
-            batch = TextBatch(part)
+        for ids, batch, before in _placed_portions(block):
             known, text = np.unique(ids, return_index=True)
             ours = runs[np.searchsorted(runs["doc_id"], known[0]) : np.searchsorted(runs["doc_id"], known[-1], "right")]
-            begins = batch.starts[text[np.searchsorted(known, ours["doc_id"])]]
+            begins = (batch.starts - before)[text[np.searchsorted(known, ours["doc_id"])]]
+            # Rows with the same id can lie in other portions.
+            here = (begins + ours["start"] >= 0) & (begins + ours["start"] < len(batch.data))
+            begins, ours = begins[here], ours[here]
             edges = np.zeros(len(batch.data) + 1, dtype=np.int32)
             np.add.at(edges, begins + ours["start"], 1)
             np.add.at(edges, begins + ours["end"] + LENGTH - 1, -1)

@@ -1,9 +1,11 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from martforge.llm import passages, sharing, substrings, suffixes, templates
+from martforge.llm import batches, passages, sharing, substrings, suffixes, templates
+from martforge.llm.arrays import TextBatch
 from martforge.llm.covers import BYTE_COVER, WORD_COVER, Cover
 from tests.llm.rows import SCHEMA, by_id, documents, words
 
@@ -51,6 +53,43 @@ def test_substrings_match_a_scan_of_all_starts(spark, block_bytes):
     assert sum(removed for _, removed, _, _ in expected.values()) > 1000
 
 
+def test_rows_that_share_an_id_or_have_none_keep_one_copy(spark, block_bytes):
+    text, other = (" ".join(f"{name}{i * i}" for i in range(90)) for name in "ab")
+    rows = [(1, text), (5, "short"), (5, text), (5, text[50:]), (7, other), (7, other), (None, "x"), (None, text), (None, None)]
+    rows += [(None, f"{i} {other[::-1]}") for i in range(4)]
+    got = substrings.remove_repeated_substrings(spark.createDataFrame(rows, "doc_id int, text string"), texts=True).collect()
+    kept = lambda doc_id: sorted(row.kept_text for row in got if row.doc_id == doc_id)
+    assert len(got) == len(rows)
+    assert kept(1) == [text] and kept(5) == ["", "", "short"] and kept(7) == ["", other]
+    without = kept(None)
+    assert without[:2] == ["", ""] and "x" in without
+    assert sum(other[::-1] in rest for rest in without) == 1
+
+
+def test_sections_of_a_long_text_give_each_suffix_the_same_anchor(monkeypatch):
+    batch = TextBatch([row[1] for row in documents()])
+
+    def anchors():
+        first, end, found = substrings._stretches(batch, batch.byte_sums())
+        return {place: anchor for a, b, anchor in zip(first, end, found) for place in range(a, b)}
+
+    whole = anchors()
+    assert len(whole) == sum(max(0, size - substrings.LENGTH + 1) for size in batch.sizes)
+    for section in (1, 130, 5000):
+        monkeypatch.setattr(substrings, "SECTION", section)
+        assert anchors() == whole
+
+
+def test_rows_with_one_id_follow_each_other_over_several_portions(monkeypatch):
+    monkeypatch.setattr(batches.portions, "__defaults__", (8,))
+    block = pa.table({"doc_id": [4, 4, 2, 4, 4], "text": ["bbbbbb", "aaaaaa", "c", "dd", None]})
+    placed = [
+        (int(i), int(size), int(place)) for ids, batch, before in substrings._placed_portions(block)
+        for i, size, place in zip(ids, batch.sizes, before)
+    ]
+    assert placed == [(2, 1, 0), (4, 6, 0), (4, 6, 7), (4, 2, 14), (4, 0, 17)]
+
+
 def test_suffixes_with_long_ties_are_found_in_small_buckets(monkeypatch):
     for seed in range(8):
         chance = np.random.default_rng(seed)
