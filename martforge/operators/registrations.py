@@ -274,17 +274,35 @@ def links_of_names(people: DataFrame, names: DataFrame, shared: list[str]) -> Da
     return same.unionByName(alike.select("consumer_id", "first_id")).where("consumer_id != first_id")
 
 
-def links_by_email(people: DataFrame, most_names: int) -> DataFrame:
-    """Consumers whose names are spelled alike under one e-mail, each linked to the name's smallest id.
+def links_by_email(people: DataFrame, most_names: int, max_chance: float) -> DataFrame:
+    """Consumers with one e-mail whose names are equal or spelled alike, each linked to the name's smallest id.
 
-    An e-mail that more than `most_names` different names use stands for having none, as tills
-    enter it, and is no evidence. That also bounds the pairs of names compared for an e-mail.
+    An e-mail that more than `most_names` different names use belongs to a company, or stands for
+    having none, as tills enter it. There, different names are no evidence, however alike, and equal
+    names are only if rare: among as many people picked from all the others, fewer than `max_chance`
+    would be expected to have the name.
     """
     names = people.where(F.col("email").isNotNull()).groupBy("email", "name_key").agg(
-        F.min("consumer_id").alias("first_id")
+        F.min("consumer_id").alias("first_id"), F.count_distinct("consumer_id").alias("n_here")
+    )
+    names = cut_lineage(names)
+    users = names.groupBy("email").agg(F.count(F.lit(1)).alias("n_names"), F.sum("n_here").alias("n_users"))
+    personal = users.where(F.col("n_names") <= most_names).select("email")
+    close = links_of_names(people, names.join(personal, "email").drop("n_here"), ["email"])
+
+    n_people = people.select("consumer_id").distinct().count()
+    bearers = people.groupBy("name_key").agg(F.count_distinct("consumer_id").alias("n_bearers"))
+    # One more person than seen elsewhere, since a name that nobody else has isn't impossible.
+    expected = F.col("n_users") * (F.col("n_bearers") - F.col("n_here") + 1) / (F.lit(n_people) - F.col("n_users") + 1)
+    rare = (
+        names.where(F.col("n_here") > 1)
+        .join(users.where(F.col("n_names") > most_names), "email")
+        .join(bearers, "name_key")
+        .where(expected < max_chance)
+        .select("email", "name_key", "first_id")
     )
-    personal = names.groupBy("email").agg(F.count(F.lit(1)).alias("n_names")).where(F.col("n_names") <= most_names)
-    return links_of_names(people, names.join(personal.select("email"), "email"), ["email"])
+    equal = people.join(rare, ["email", "name_key"]).select("consumer_id", "first_id").where("consumer_id != first_id")
+    return close.unionByName(equal)
 
 
 def links_by_registration(people: DataFrame) -> DataFrame:
@@ -296,11 +314,12 @@ def links_by_registration(people: DataFrame) -> DataFrame:
     return links_of_names(people, names, shared)
 
 
-def duplicate_candidates(normalized: DataFrame, most_names: int = 20) -> DataFrame:
+def duplicate_candidates(normalized: DataFrame, most_names: int = 20, max_chance: float = 0.05) -> DataFrame:
     """Registrations that are probably one person under several consumer ids.
 
-    Names must be spelled alike, and an e-mail or a registration date must be the same. Groups
-    are the connected components of such links, named by their smallest id.
+    Names must be spelled alike, and an e-mail or a registration date must be the same; see
+    `links_by_email` for e-mails that many people use. Groups are the connected components of
+    such links, named by their smallest id.
     """
     people = normalized.where(F.col("consumer_id").isNotNull() & F.col("consumer_name").isNotNull()).select(
         "consumer_id", "consumer_name", "email", "registered_on"
@@ -309,7 +328,7 @@ def duplicate_candidates(normalized: DataFrame, most_names: int = 20) -> DataFra
         "consumer_id", "email", "registered_on",
         F.array_join(F.array_sort("words"), " ").alias("name_key"), spelling_key(F.col("words")).alias("spelling"),
     ))
-    by_email = links_by_email(people, most_names).withColumn("evidence", F.lit("email"))
+    by_email = links_by_email(people, most_names, max_chance).withColumn("evidence", F.lit("email"))
     by_day = links_by_registration(people).withColumn("evidence", F.lit("registered_on"))
     links = cut_lineage(by_email.unionByName(by_day).distinct())
     groups = connected_components(links.select("consumer_id", "first_id")).toDF("consumer_id", "match_group")

@@ -40,6 +40,16 @@ def test_misheard_letters_match_under_one_email_but_not_under_a_stand_in_for_non
     assert {(r.consumer_id, r.match_group) for r in got.collect()} == {(1, 1), (2, 1)}
 
 
+def test_rare_names_match_under_an_address_that_many_share_but_common_ones_do_not(spark):
+    # People made up for the test: a company's address with two names twice, and 3,000 other people.
+    office = [f"{a}{b} Worker" for a in "bcdfg" for b in "aeiou"] + ["Zelda Quill"] * 2 + ["Jon Smith"] * 2
+    others = [f"Person {chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(2900)] + ["Jon Smith"] * 100
+    rows = [(i, name, "office@x.test" if i < len(office) else None, None) for i, name in enumerate(office + others)]
+    normalized = spark.createDataFrame(rows, "consumer_id long, consumer_name string, email string, registered_on date")
+    got = registrations.duplicate_candidates(normalized)
+    assert {(r.consumer_id, r.match_group, *r.evidence) for r in got.collect()} == {(25, 25, "email"), (26, 25, "email")}
+
+
 def test_equal_names_of_one_day_match_whoever_else_registered(spark):
     # People made up for the test. All names have the same consonants.
     names = ["Joanne Smith", "Jon Smith", "Jon Smith"]
