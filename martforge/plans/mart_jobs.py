@@ -7,6 +7,8 @@ folder, the store table and the registration export are read from the input tabl
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,15 +59,18 @@ def stage_and_build(spark: SparkSession, t: Tables, mart: Mart, names: list[str]
 
 def build_configured_mart(spark: SparkSession, feed_sources: DataFrame, mart_targets: DataFrame, mart: Mart,
                           load_date=DEFAULT_LOAD_DATE, jdbc_options: dict[str, dict] | None = None,
-                          target_sql: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+                          target_sql: dict[str, str] | None = None,
+                          time_limit: float | None = None) -> tuple[DataFrame, DataFrame]:
     """Stage every enabled source from where its configuration says, then build every target.
 
     `jdbc_options` holds logins by source name. A target's rows come from the `sql` column of
-    `mart_targets`, or from `target_sql` by target name. Returns the outcomes of the sources and targets.
+    `mart_targets`, or from `target_sql` by target name. With a `time_limit`, all sources are staged
+    at once, and one that takes more seconds fails. Returns the outcomes of the sources and targets.
     """
     sources = staging.configured_sources(feed_sources)
-    staged = staging.stage_sources(spark, sources, {}, mart.staging_root, mart.audit, load_date, jdbc_options=jdbc_options,
-                                   screen=mart.screen)
+    stage_all = partial(staging.stage_side_by_side, time_limit=time_limit) if time_limit else staging.stage_sources
+    staged = stage_all(spark, sources, {}, mart.staging_root, mart.audit, load_date, jdbc_options=jdbc_options,
+                       screen=mart.screen)
     targets = star_schema.configured_targets(mart_targets, target_sql)
     return staged, star_schema.build_star_schema(spark, targets, mart, load_date)
 

@@ -6,6 +6,8 @@ while counting its rows; append the statistics row; then record ``Succeed``. The
 is written only after the statistics, so a failed statistics write can never leave a run
 marked successful. A failing source is recorded ``Failed`` with its error text and the
 remaining sources still run.
+
+`stage_side_by_side` does the same for all sources at once and gives up on those that hang.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Callable
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,8 +123,8 @@ def error_text(exc: Exception, options: dict | None = None) -> str:
 
 
 def stage_one(source: FeedSource, reader: Reader, staging_root: str, audit: AuditLog, load_date, job_id: str,
-              jdbc_options: dict | None = None, screen: Screen | None = None) -> tuple:
-    start_ms = int(time.time() * 1000)
+              jdbc_options: dict | None = None, screen: Screen | None = None, start_ms: int | None = None) -> tuple:
+    start_ms = start_ms or int(time.time() * 1000)
     run_key = iso_run_key(start_ms)
     base = {"run_key": run_key, "job_id": job_id, "source": source.name, "start_ms": start_ms}
     try:
@@ -174,6 +177,50 @@ def stage_sources(spark: SparkSession, sources: list[FeedSource], readers: dict[
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
 
 
+def stage_side_by_side(spark: SparkSession, sources: list[FeedSource], readers: dict[str, Reader], staging_root: str,
+                       audit: AuditLog, load_date, time_limit: float, job_id: str | None = None,
+                       jdbc_options: dict[str, dict] | None = None, screen: Screen | None = None) -> DataFrame:
+    """Stage all sources at the same time; returns the outcome rows of `stage_sources`, in list order.
+
+    Each source has a thread and a scheduler pool of its own, named after it. One that has not
+    ended after `time_limit` seconds is recorded as failed. Its Spark jobs are cancelled, also
+    those that it would still start, so it can't replace its snapshot later; the others go on.
+    """
+    job_id = job_id or spark.sparkContext.applicationId
+    context, ended, loads = spark.sparkContext, {}, []
+
+    def load(source: FeedSource, group: str, start_ms: int) -> None:
+        context.setJobGroup(group, f"stage {source.name}", interruptOnCancel=True)
+        context.setLocalProperty("spark.scheduler.pool", source.name)
+        options = (jdbc_options or {}).get(source.name)
+        reader = readers.get(source.name) or partial(_read_by_kind, spark, source, options)
+        ended[group] = stage_one(source, reader, staging_root, audit, load_date, job_id, options, screen, start_ms)
+
+    for source in sources:
+        time.sleep(0.002)  # runs are known by their start in milliseconds
+        group, start_ms = f"stage-{source.name}-{uuid.uuid4().hex}", int(time.time() * 1000)
+        thread = InheritableThread(target=load, args=(source, group, start_ms), daemon=True)
+        thread.start()
+        loads.append((source, group, start_ms, thread))
+
+    # Cancel every late source before writing anything: their tasks may hold all cores.
+    for _, group, start_ms, thread in loads:
+        thread.join(max(0.0, start_ms / 1000 + time_limit - time.time()))
+        if group not in ended:
+            ended[group] = None
+            context._jsc.sc().cancelJobGroupAndFutureJobs(group)
+    outcomes = [ended[group] for _, group, _, _ in loads]
+    error = f"TimeoutError: not staged within {time_limit:g} seconds"
+    late = [(source.name, start_ms) for (source, _, start_ms, _), outcome in zip(loads, outcomes) if outcome is None]
+    if late:
+        audit.append_events([
+            {"run_key": iso_run_key(ms), "job_id": job_id, "source": name, "start_ms": ms, "status": FAILED, "error": error}
+            for name, ms in late
+        ])
+    rows = [outcome or (source.name, FAILED, None, error) for (source, *_), outcome in zip(loads, outcomes)]
+    return spark.createDataFrame(rows, OUTCOME_SCHEMA)
+
+
 def prior_status(events: DataFrame, job_id: str) -> DataFrame:
     """Final status of ``job_id``'s latest run per source (greatest start, then run key)."""
     from martforge.operators.audit import status_view

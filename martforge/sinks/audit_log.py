@@ -12,6 +12,7 @@ writers can do, so ids never repeat.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,9 @@ STATS_SCHEMA = T.StructType(
 
 STARTED, SUCCEED, FAILED = "Started", "Succeed", "Failed"
 
+# Local file systems don't create files atomically, so threads of one program take turns.
+_CLAIMING = threading.Lock()
+
 
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
@@ -116,12 +120,13 @@ class AuditLog:
 
         The greatest stored id is read once per writer; from there on, claims show what others took.
         """
-        if self._last_event_id is None:
-            self._last_event_id = int(self.events().select(F.max("event_id")).first()[0] or 0)
-        self._last_event_id += 1
-        while not hadoop_fs.create_new(self.spark, f"{self.root}/event_ids/{self._last_event_id}"):
+        with _CLAIMING:
+            if self._last_event_id is None:
+                self._last_event_id = int(self.events().select(F.max("event_id")).first()[0] or 0)
             self._last_event_id += 1
-        return self._last_event_id
+            while not hadoop_fs.create_new(self.spark, f"{self.root}/event_ids/{self._last_event_id}"):
+                self._last_event_id += 1
+            return self._last_event_id
 
     def import_statistics(self, statistics: DataFrame) -> None:
         """Add statistics rows computed elsewhere as one batch, written now."""
