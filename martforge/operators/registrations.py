@@ -264,8 +264,12 @@ def links_of_names(people: DataFrame, names: DataFrame, shared: list[str]) -> Da
 
     `names` has each different name there with its smallest id. Every consumer is linked to
     that id, and only the different names are compared in pairs.
+
+    These joins and those of `links_by_email` are told to shuffle: both sides grow with the
+    consumers, but Spark takes them for small from the size of the compressed files, and would
+    send them whole through its driver.
     """
-    names = cut_lineage(names)
+    names = cut_lineage(names).hint("merge")
     same = people.join(names, [*shared, "name_key"]).select("consumer_id", "first_id")
     others = names.select(*shared, F.col("name_key").alias("other_key"), F.col("first_id").alias("consumer_id"))
     alike = names.join(others, shared).where(
@@ -288,7 +292,7 @@ def links_by_email(people: DataFrame, most_names: int, max_chance: float) -> Dat
     names = cut_lineage(names)
     users = names.groupBy("email").agg(F.count(F.lit(1)).alias("n_names"), F.sum("n_here").alias("n_users"))
     personal = users.where(F.col("n_names") <= most_names).select("email")
-    close = links_of_names(people, names.join(personal, "email").drop("n_here"), ["email"])
+    close = links_of_names(people, names.join(personal.hint("merge"), "email").drop("n_here"), ["email"])
 
     n_people = people.select("consumer_id").distinct().count()
     bearers = people.groupBy("name_key").agg(F.count_distinct("consumer_id").alias("n_bearers"))
@@ -296,12 +300,12 @@ def links_by_email(people: DataFrame, most_names: int, max_chance: float) -> Dat
     expected = F.col("n_users") * (F.col("n_bearers") - F.col("n_here") + 1) / (F.lit(n_people) - F.col("n_users") + 1)
     rare = (
         names.where(F.col("n_here") > 1)
-        .join(users.where(F.col("n_names") > most_names), "email")
-        .join(bearers, "name_key")
+        .join(users.where(F.col("n_names") > most_names).hint("merge"), "email")
+        .join(bearers.hint("merge"), "name_key")
         .where(expected < max_chance)
         .select("email", "name_key", "first_id")
     )
-    equal = people.join(rare, ["email", "name_key"]).select("consumer_id", "first_id").where("consumer_id != first_id")
+    equal = people.join(rare.hint("merge"), ["email", "name_key"]).select("consumer_id", "first_id").where("consumer_id != first_id")
     return close.unionByName(equal)
 
 
@@ -336,6 +340,6 @@ def duplicate_candidates(normalized: DataFrame, most_names: int = 20, max_chance
         "consumer_id"
     ).agg(F.array_sort(F.collect_set("evidence")).alias("evidence"))
     names = people.groupBy("consumer_id").agg(F.min("name_key").alias("name_key"))
-    return groups.join(names, "consumer_id").join(reasons, "consumer_id").select(
+    return groups.join(names.hint("merge"), "consumer_id").join(reasons.hint("merge"), "consumer_id").select(
         "consumer_id", "match_group", "name_key", "evidence"
     )

@@ -57,3 +57,11 @@ def test_equal_names_of_one_day_match_whoever_else_registered(spark):
     normalized = spark.createDataFrame(rows, "consumer_id long, consumer_name string, email string, registered_on date")
     got = registrations.duplicate_candidates(normalized)
     assert {(r.consumer_id, r.match_group) for r in got.collect()} == {(2, 2), (3, 2)}
+
+
+def test_joins_of_names_shuffle_however_small_they_look(spark, capsys):
+    people = spark.createDataFrame([(1, "ann lee", "a@x.test"), (2, "ann lee", "a@x.test")], "consumer_id long, name_key string, email string")
+    links = registrations.links_by_email(people, most_names=20, max_chance=0.05)
+    assert [tuple(r) for r in links.collect()] == [(2, 1)]
+    links.explain()
+    assert "Broadcast" not in capsys.readouterr().out
