@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 import re
-from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -97,6 +96,13 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda word: word != "")
 
 
+def has_word(text: Column, words: list[str]) -> Column:
+    """Whether a text holds any of the words as a whole; "mit" is no part of "committee"."""
+    if not words:
+        return F.lit(False)
+    return F.lower(text).rlike(f"(?<![a-z0-9])(?:{'|'.join(words)})(?![a-z0-9])")
+
+
 def _features(words: Column) -> Column:
     """The different words and pairs of neighbouring words."""
     return F.array_distinct(F.concat(words, _pairs(words)))
@@ -136,7 +142,7 @@ class LicenceModel:
         self.weights = weights
         self.offsets = offsets
         self.least = least
-        self.found_in = found_in  # share of other paragraphs that hold a word, at least as a part
+        self.found_in = found_in  # share of other paragraphs that hold a word
 
     def cues(self) -> list[str]:
         """Words of which a paragraph needs at least one to reach the threshold in any family.
@@ -197,9 +203,9 @@ def train_licence_model(
         weights[family] = {word: float(value) for word, value in zip(counter.vocabulary, margin) if value}
         offsets[family] = float(intercept[number] - intercept[0])
     words = sorted({word for own in weights.values() for feature in own for word in feature.split()})
-    parts = F.filter(F.array(*map(F.lit, words)), lambda word: F.lower("content").contains(word))
+    held_words = F.array_intersect(_words(F.col("content")), F.array(*map(F.lit, words)))
     n_sampled = sample.count() or 1
-    found_in = {row[0]: row[1] / n_sampled for row in sample.select(F.explode(parts)).groupBy("col").count().collect()}
+    found_in = {row[0]: row[1] / n_sampled for row in sample.select(F.explode(held_words)).groupBy("col").count().collect()}
     model = LicenceModel(weights, offsets, -math.inf, found_in)
     held = sample.where("held").select("content", F.lit(0).alias("doc_id"), F.monotonically_increasing_id().alias("paragraph"))
     highest = _scored(held, model).agg(F.percentile("score", 1 - false_share)).first()[0]
@@ -246,8 +252,8 @@ def scan_licences(documents: DataFrame, model: LicenceModel | None = None, min_s
     """
     documents = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     model = model or train_licence_model(documents)
-    has_cue = lambda text: reduce(Column.__or__, [F.lower(text).contains(cue) for cue in model.cues()], F.lit(False))
-    likely = _scored(_paragraphs(documents.where(has_cue(F.col("text")))).where(has_cue(F.col("content"))), model)
+    cues = model.cues()
+    likely = _scored(_paragraphs(documents.where(has_word(F.col("text"), cues))).where(has_word(F.col("content"), cues)), model)
     shared = []
     for family, notices in NOTICES.items():
         for notice in notices:

@@ -7,6 +7,7 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martforge.llm import chat, fingerprints, licences, near_duplicates, packing, pieces, quality
@@ -206,6 +207,12 @@ def test_held_out_notices_are_recognised(spark):
     assert all(got[100 + row[0]].family is None for row in plain)
 
 
+def test_licence_cues_are_whole_words(spark):
+    texts = spark.createDataFrame([("The committee admits a limit.",), ("Under MIT, v4.",), ("Route 44",), (None,)], "text string")
+    held = texts.select(licences.has_word(F.col("text"), ["mit", "4"]), licences.has_word(F.col("text"), []))
+    assert [tuple(row) for row in held.collect()] == [(False, False), (True, False), (False, False), (None, False)]
+
+
 # The opening words of usual licence texts, as they stand in files.
 STANDARD_NOTICES = {
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
