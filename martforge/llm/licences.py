@@ -148,7 +148,8 @@ class LicenceModel:
         """Words of which a paragraph needs at least one to reach the threshold in any family.
 
         All features without such a word together, found at once, still leave it below. Words
-        that are rare in other text come first, so that few paragraphs need to be scored.
+        that are rare in other text come first, and of equally rare ones those that weigh most. A
+        common one, as "mit" is in German, is only taken if all rarer ones don't suffice.
         """
         cues: set[str] = set()
         for family, weights in self.weights.items():
@@ -160,8 +161,9 @@ class LicenceModel:
                 gain: dict[str, float] = {}
                 for feature, weight in open_.items():
                     for word in feature.split():
-                        gain[word] = gain.get(word, 0.0) + weight / (0.001 + self.found_in.get(word, 0.0))
-                cues.add(max(sorted(gain), key=gain.get))
+                        gain[word] = gain.get(word, 0.0) + weight
+                # Shares below one in a thousand are too uncertain in a sample to tell apart.
+                cues.add(min(sorted(gain), key=lambda word: (int(1000 * self.found_in.get(word, 0.0)), -gain[word])))
         return sorted(cues)
 
 
@@ -225,7 +227,9 @@ def _scored(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
     # What a statement has in common with any notice is all that its confirmation needs of the text.
     noticed = sorted({pair for notices in NOTICES.values() for notice in notices for pair in _plain_pairs(notice)})
     held = F.array_distinct(F.filter(_pairs(_words(F.col("content"))), lambda pair: pair.isin(noticed)))
-    found = paragraphs.select("doc_id", "paragraph", held.alias("held"), F.explode(_features(_words(F.col("content")))).alias("feature"))
+    # In one select with the explode, it would be worked out anew for every feature.
+    compared = paragraphs.select("doc_id", "paragraph", "content", held.alias("held"))
+    found = compared.select("doc_id", "paragraph", "held", F.explode(_features(_words(F.col("content")))).alias("feature"))
     # The weights are bounded by the vocabulary of the notices.
     return (
         found.join(F.broadcast(table), "feature")

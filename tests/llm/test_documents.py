@@ -213,6 +213,14 @@ def test_licence_cues_are_whole_words(spark):
     assert [tuple(row) for row in held.collect()] == [(False, False), (True, False), (False, False), (None, False)]
 
 
+def test_licence_cues_leave_out_a_common_word_if_rare_ones_suffice():
+    weights = {"MIT": {"mit": 6.5, "granted": 0.5, "hereby": 0.5}}
+    common = {"mit": 0.006}
+    assert licences.LicenceModel(weights, {"MIT": -5.0}, 2.0, common).cues() == ["granted", "hereby"]
+    # Here the common word is enough for a match, so that no set of cues can do without it.
+    assert "mit" in licences.LicenceModel(weights, {"MIT": -4.0}, 2.0, common).cues()
+
+
 # The opening words of usual licence texts, as they stand in files.
 STANDARD_NOTICES = {
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
