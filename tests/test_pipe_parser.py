@@ -1,5 +1,6 @@
 """The quote-aware pipe parser against a plain Python parser of the same rules."""
 
+from martforge.sources.drop_folder import read_lines
 from martforge.sources.pipe_text import parse_lines, scan_files
 
 HEADER = "txn_id|consumer_id|txn_date|amount|currency|order_ref"
@@ -82,3 +83,15 @@ def test_scan_counts_and_trailer(spark):
     assert scan["a.psv"].n_lines == 12 and scan["a.psv"].n_data_lines == 8
     assert scan["a.psv"].trailer_count == 4 and scan["a.psv"].header == HEADER
     assert scan["b.psv"].trailer_count is None and scan["b.psv"].n_columns == 7
+
+
+def test_lines_of_large_files_are_numbered_and_parsed_where_they_are_read(spark, tmp_path):
+    (tmp_path / "OL_TXN_20240107_001.psv").write_text("txn_id|amount\n5|1.50\n6|2.00\n")
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the files were too large to broadcast
+    try:
+        parsed = parse_lines(read_lines(spark, str(tmp_path)))
+        assert "SortMergeJoin" not in parsed._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.line_no, r.txn_id, r.amount) for r in parsed.collect()) == [(2, "5", "1.50"), (3, "6", "2.00")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
